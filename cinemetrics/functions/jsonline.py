@@ -5,9 +5,10 @@ object (field names may be unquoted) with nothing after it.  ``from_json``
 does the parsing, into VARIANT fields so that the JSON type of every value is
 known; it stops at the end of the first value, so a structural check on the
 line (string literals blanked, then bracket depth tracked) rejects trailing
-junk such as ``{...} x`` or ``{...}}``.  Everything runs in the JVM inside
-whole-stage code generation or interpreted Catalyst expressions; no Python
-runs per row.
+junk such as ``{...} x`` or ``{...}}``.
+
+Expressions are written as Spark SQL text: each is parsed once on the JVM, and
+everything runs there per row, with no Python involved.
 """
 
 from __future__ import annotations
@@ -30,11 +31,18 @@ JSON_OPTIONS = {
     "allowUnquotedControlChars": "false",
 }
 
-# A JSON string literal, written without backtracking recursion so that very
-# long values cannot overflow the regex engine's stack.
-_STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-_JSON_BLANK = r"^[ \t\r\n]*\z"
-_JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+# A JSON string literal, written with possessive quantifiers so that very long
+# values cannot overflow the regex engine's stack.
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+JSON_BLANK = r"^[ \t\r\n]*\z"
+JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+
+def sql_str(s: str) -> str:
+    """A Spark SQL raw string literal holding ``s`` exactly."""
+    if "'" in s:
+        return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "r'" + s + "'"
 
 
 def variant_struct_ddl(fields: Iterable[str]) -> str:
@@ -42,78 +50,102 @@ def variant_struct_ddl(fields: Iterable[str]) -> str:
     return f"STRUCT<{cols}, `_corrupt`: STRING>"
 
 
-def is_blank(line: Column) -> Column:
+def parse_object(line: Column, fields: Iterable[str]) -> Column:
+    """``from_json`` of the line into a struct of VARIANT fields plus ``_corrupt``."""
+    return F.from_json(line, variant_struct_ddl(fields), JSON_OPTIONS)
+
+
+def parsed_ok(parsed: str = "_j") -> Column:
+    """The line parsed as an object (first value only; see :func:`single_object_shape`)."""
+    return F.expr(f"{parsed} IS NOT NULL AND {parsed}._corrupt IS NULL")
+
+
+def is_blank(line: str = "line") -> Column:
     """True for an empty line or one made only of JSON white space."""
-    return line.rlike(_JSON_BLANK)
+    return F.expr(f"{line} RLIKE {sql_str(JSON_BLANK)}")
 
 
-def single_object_shape(line: Column) -> Column:
+def single_object_shape(line: str = "line") -> Column:
     """True when the line's first JSON value is an object that ends the line.
 
     String literals are blanked first, so brackets inside text do not count.
     The remaining brackets must open with ``{`` and never return to depth 0
     before the last one, and only white space may follow the last ``}``.
+    Only structural characters survive in the bracket string, so the depth
+    scan is short even for lines with very long text values.
     """
-    skeleton = F.regexp_replace(line, _STRING_LITERAL, '""')
-    brackets = F.regexp_replace(skeleton, r"[^\[\]{}]", "")
-    return (
-        skeleton.rlike(r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z")
-        & brackets.startswith("{")
-        & _stays_open_until_last(brackets)
+    skeleton = f"regexp_replace({line}, {sql_str(STRING_LITERAL)}, '\"\"')"
+    brackets = f"regexp_replace(skel, {sql_str(r'[^\[\]{}]')}, '')"
+    depth = (
+        "aggregate(slice(split(b, ''), 1, greatest(length(b) - 1, 1)),"
+        " named_struct('d', 0, 'ok', true),"
+        " (acc, c) -> named_struct("
+        "   'd', acc.d + IF(c IN ('{', '['), 1, -1),"
+        "   'ok', acc.ok AND acc.d + IF(c IN ('{', '['), 1, -1) > 0),"
+        " acc -> acc.ok)"
     )
+    ends = sql_str(r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z")
+    trimmed = f"trim(BOTH ' \\t\\r\\n' FROM {line})"
+    # Fast path: a flat object whose text holds no brackets has exactly one
+    # '{' and one '}', and they open and close the line.
+    flat = (
+        f"length({line}) - length(translate({line}, '{{}}[]', '')) = 2"
+        f" AND startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')"
+    )
+    # Otherwise bind the skeleton and the bracket string once each through
+    # one-element arrays and scan the depth.
+    full = (
+        f"aggregate(array({skeleton}), false, (z, skel) ->"
+        f"  skel RLIKE {ends} AND"
+        f"  aggregate(array({brackets}), false, (z2, b) -> startswith(b, '{{') AND {depth}))"
+    )
+    return F.expr(f"CASE WHEN {flat} THEN true ELSE {full} END")
 
 
-def _stays_open_until_last(brackets: Column) -> Column:
-    """Bracket depth stays above zero over every proper prefix of ``brackets``.
-
-    Only structural characters survive in ``brackets``, so the scan is short
-    even for lines with very long text values.
-    """
+def variant_type(parsed: str, field: str) -> Column:
+    """``schema_of_variant`` of one parsed field; NULL when the key is absent."""
+    return F.expr(f"schema_of_variant({parsed}.`{field}`)")
 
-    def step(acc: Column, c: Column) -> Column:
-        depth = acc["d"] + F.when(c.isin("{", "["), 1).otherwise(-1)
-        return F.struct(depth.alias("d"), (acc["ok"] & (depth > 0)).alias("ok"))
 
-    prefix = F.slice(F.split(brackets, ""), 1, F.greatest(F.length(brackets) - 1, F.lit(1)))
-    start = F.struct(F.lit(0).alias("d"), F.lit(True).alias("ok"))
-    return F.aggregate(prefix, start, step, lambda acc: acc["ok"])
+def kind_sql(type_col: str) -> str:
+    """SQL for the JSON kind of a value from its variant type name."""
+    return (
+        f"CASE WHEN {type_col} IS NULL THEN NULL"
+        f" WHEN {type_col} = 'STRING' THEN 'string'"
+        f" WHEN {type_col} = 'VOID' THEN 'null'"
+        f" WHEN {type_col} = 'BOOLEAN' THEN 'boolean'"
+        f" WHEN startswith({type_col}, 'ARRAY') THEN 'array'"
+        f" WHEN startswith({type_col}, 'OBJECT') THEN 'object'"
+        " ELSE 'number' END"
+    )
 
 
-def parse_object(line: Column, fields: Iterable[str]) -> Column:
-    """``from_json`` of the line into a struct of VARIANT fields plus ``_corrupt``."""
-    return F.from_json(line, variant_struct_ddl(fields), JSON_OPTIONS)
+def number_literal_sql(line: str, field: str) -> str:
+    """SQL for the literal text of a bare number given to ``field`` in the raw line."""
+    pattern = (
+        r'(?:^|[{,])[ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
+        + JSON_NUMBER
+        + r")[ \t\r\n]*[,}]"
+    )
+    return f"regexp_extract({line}, {sql_str(pattern)}, 1)"
 
 
-def value_kind(v: Column) -> Column:
-    """JSON kind of a VARIANT value: string, number, boolean, null, array, object.
+def scalar_text(line: str, parsed: str, type_col: str, field: str) -> Column:
+    """Text of a scalar value: a string unescaped, a number or boolean as written.
 
-    A SQL NULL (key absent) gives NULL.
+    NULL for an absent key, JSON null, an array or an object.
     """
-    t = F.schema_of_variant(v)
-    return (
-        F.when(v.isNull(), F.lit(None))
-        .when(t == "STRING", "string")
-        .when(t == "VOID", "null")
-        .when(t == "BOOLEAN", "boolean")
-        .when(t.startswith("ARRAY"), "array")
-        .when(t.startswith("OBJECT"), "object")
-        .otherwise("number")
+    v = f"{parsed}.`{field}`"
+    literal = number_literal_sql(line, field)
+    return F.expr(
+        f"CASE WHEN {type_col} IN ('STRING', 'BOOLEAN') THEN CAST({v} AS STRING)"
+        f" WHEN {type_col} = 'VOID' OR startswith({type_col}, 'ARRAY')"
+        f"   OR startswith({type_col}, 'OBJECT') THEN NULL"
+        f" WHEN {type_col} IS NOT NULL THEN"
+        f"   coalesce(nullif({literal}, ''), CAST({v} AS STRING)) END"
     )
 
 
-def number_literal(line: Column, field: str) -> Column:
-    """The literal text of a bare number given to ``field`` in the raw line."""
-    key = field.replace("\\", "\\\\")
-    pattern = rf'(?:^|[{{,])[ \t\r\n]*(?:"{key}"|{key})[ \t\r\n]*:[ \t\r\n]*({_JSON_NUMBER})[ \t\r\n]*[,}}]'
-    return F.regexp_extract(line, pattern, 1)
-
-
-def scalar_text(line: Column, v: Column, field: str) -> Column:
-    """Text of a scalar JSON value: a string unescaped, a number or boolean as written."""
-    kind = value_kind(v)
-    literal = number_literal(line, field)
-    return (
-        F.when(kind == "string", v.cast("string"))
-        .when(kind == "boolean", v.cast("string"))
-        .when(kind == "number", F.when(literal != "", literal).otherwise(v.cast("string")))
-    )
+def nested_sql(type_col: str) -> str:
+    """SQL: the value is an array or an object."""
+    return f"coalesce(startswith({type_col}, 'ARRAY') OR startswith({type_col}, 'OBJECT'), false)"

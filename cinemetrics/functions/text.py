@@ -1,38 +1,46 @@
-"""Text parsing expressions for catalog fields: lists, running time, popularity."""
+"""Text parsing expressions for catalog fields: lists, running time, popularity.
+
+Each helper returns Spark SQL text over a column name, so a whole derivation
+is parsed once on the JVM; the ``*_col`` wrappers give ready Columns.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cinemetrics.functions.jsonline import sql_str
+
+POPULARITY_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?([万亿]?)\z"
+
 
-def tokens(s: Column) -> Column:
+def tokens_sql(s: str) -> str:
     """Split a comma-separated list the way the catalog defines it.
 
     Trailing commas are removed, then the rest is split on commas: an empty
     string is one empty token, a string of commas has no tokens, leading and
     inner empty tokens stay, and nothing is trimmed.
     """
-    rest = F.regexp_replace(s, r",+\z", "")
+    rest = f"regexp_replace({s}, {sql_str(r',+\z')}, '')"
     return (
-        F.when(s == "", F.array(F.lit("")))
-        .when(rest == "", F.array().cast("array<string>"))
-        .otherwise(F.split(rest, ",", -1))
+        f"CASE WHEN {s} = '' THEN array('')"
+        f" WHEN {rest} = '' THEN CAST(array() AS ARRAY<STRING>)"
+        f" ELSE split({rest}, ',', -1) END"
     )
 
 
-def runtime_bucket(play_time: Column) -> Column:
+def runtime_bucket_sql(play_time: str) -> str:
     """First two colon-separated parts of the running time, joined by a colon.
 
     Trailing colons are removed first; with fewer than two parts the result is
     NULL.  The parts are kept as text, so ``1:30`` and ``01:30`` differ.
     """
-    rest = F.regexp_replace(play_time, r":+\z", "")
-    head = F.regexp_extract(rest, r"^([^:]*:[^:]*)", 1)
-    return F.when(rest.contains(":"), head)
+    rest = f"regexp_replace({play_time}, {sql_str(r':+\z')}, '')"
+    head = f"regexp_extract({rest}, {sql_str(r'^([^:]*:[^:]*)')}, 1)"
+    return f"CASE WHEN contains({rest}, ':') THEN {head} END"
 
 
-def popularity(hot: Column) -> Column:
+def popularity_sql(hot: str) -> str:
     """Numeric popularity of a ``hot`` text, truncated toward zero.
 
     Accepted: an optional sign, ASCII digits, an optional point with ASCII
@@ -41,12 +49,29 @@ def popularity(hot: Column) -> Column:
     first 0, 4 or 8 fraction digits), so no floating point or rounding is
     involved; anything else, or a value outside BIGINT, is NULL.
     """
-    pattern = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?([万亿]?)\z"
-    sign = F.regexp_extract(hot, pattern, 1)
-    whole = F.regexp_extract(hot, pattern, 2)
-    frac = F.regexp_extract(hot, pattern, 3)
-    unit = F.regexp_extract(hot, pattern, 4)
-    shift = F.when(unit == "万", 4).when(unit == "亿", 8).otherwise(0)
+    p = sql_str(POPULARITY_PATTERN)
+    sign = f"regexp_extract({hot}, {p}, 1)"
+    whole = f"regexp_extract({hot}, {p}, 2)"
+    frac = f"regexp_extract({hot}, {p}, 3)"
+    unit = f"regexp_extract({hot}, {p}, 4)"
+    shift = f"CASE {unit} WHEN '万' THEN 4 WHEN '亿' THEN 8 ELSE 0 END"
     # rpad both pads and cuts: it keeps exactly ``shift`` fraction digits.
-    scaled_frac = F.rpad(frac, shift, "0")
-    return F.when(hot.rlike(pattern), F.concat(sign, whole, scaled_frac).try_cast("bigint"))
+    digits = f"concat({sign}, {whole}, rpad({frac}, {shift}, '0'))"
+    return f"CASE WHEN {hot} RLIKE {p} THEN try_cast({digits} AS BIGINT) END"
+
+
+def tokens(name: str) -> Column:
+    return F.expr(tokens_sql(name))
+
+
+def runtime_bucket(play_time: str) -> Column:
+    return F.expr(runtime_bucket_sql(play_time))
+
+
+def popularity(hot: str) -> Column:
+    return F.expr(popularity_sql(hot))
+
+
+def in_list_sql(values) -> str:
+    """SQL list of string literals for an IN test."""
+    return ", ".join(sql_str(v) for v in values) if values else "NULL"

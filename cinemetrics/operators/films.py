@@ -7,46 +7,54 @@ groups by label.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinemetrics.functions.text import popularity, runtime_bucket, tokens
+from cinemetrics.functions.jsonline import sql_str
+from cinemetrics.functions.text import in_list_sql, popularity_sql, runtime_bucket_sql, tokens_sql
 from cinemetrics.sources.vocabulary import Vocabulary
 
 
-def territory(t: Column, vocab: Vocabulary) -> Column:
+def territory_sql(t: str, vocab: Vocabulary) -> str:
     """First tag, unvalidated; the fallback label when it is empty; NULL when there are no tags."""
-    first = F.get(t, 0)
-    return F.when(F.size(t) > 0, F.when(first == "", F.lit(vocab.other)).otherwise(first))
+    return (
+        f"CASE WHEN size({t}) > 0 THEN"
+        f" IF(get({t}, 0) = '', {sql_str(vocab.other)}, get({t}, 0)) END"
+    )
 
 
-def release_year(t: Column, vocab: Vocabulary) -> Column:
+def release_year_sql(t: str, vocab: Vocabulary) -> str:
     """Second tag when there are at least three tags and it is a known year; else the fallback."""
-    second = F.get(t, 1)
-    return F.when((F.size(t) > 2) & second.isin(*vocab.years), second).otherwise(F.lit(vocab.other))
+    return (
+        f"IF(size({t}) > 2 AND get({t}, 1) IN ({in_list_sql(vocab.years)}),"
+        f" get({t}, 1), {sql_str(vocab.other)})"
+    )
 
 
-def feature(t: Column, vocab: Vocabulary) -> Column:
+def feature_sql(t: str, vocab: Vocabulary) -> str:
     """Last tag when there are at least three tags and it is a known feature; else the fallback."""
-    last = F.get(t, F.size(t) - 1)
-    return F.when((F.size(t) > 2) & last.isin(*vocab.features), last).otherwise(F.lit(vocab.other))
+    last = f"get({t}, size({t}) - 1)"
+    return (
+        f"IF(size({t}) > 2 AND {last} IN ({in_list_sql(vocab.features)}),"
+        f" {last}, {sql_str(vocab.other)})"
+    )
 
 
-def genres(t: Column, vocab: Vocabulary) -> Column:
+def genres_sql(t: str, vocab: Vocabulary) -> str:
     """The tags, at any position, that are known genres; repeats kept."""
-    return F.filter(t, lambda x: x.isin(*vocab.genres))
+    return f"filter({t}, x -> x IN ({in_list_sql(vocab.genres)}))"
 
 
 def with_attributes(records: DataFrame, vocab: Vocabulary) -> DataFrame:
-    """Add the derived labels and numeric popularity to complete film records."""
-    t = tokens(F.col("tags"))
-    return (
-        records.withColumn("_t", t)
-        .withColumn("territory", territory(F.col("_t"), vocab))
-        .withColumn("release_year", release_year(F.col("_t"), vocab))
-        .withColumn("feature", feature(F.col("_t"), vocab))
-        .withColumn("runtime_bucket", runtime_bucket(F.col("play_time")))
-        .withColumn("popularity", popularity(F.col("hot")))
+    """Add the tag list, derived labels and numeric popularity to complete film records."""
+    staged = records.withColumn("_t", F.expr(tokens_sql("tags")))
+    return staged.select(
+        "*",
+        F.expr(territory_sql("_t", vocab)).alias("territory"),
+        F.expr(release_year_sql("_t", vocab)).alias("release_year"),
+        F.expr(feature_sql("_t", vocab)).alias("feature"),
+        F.expr(runtime_bucket_sql("play_time")).alias("runtime_bucket"),
+        F.expr(popularity_sql("hot")).alias("popularity"),
     )
 
 
@@ -60,23 +68,19 @@ def film_attributes(records: DataFrame, vocab: Vocabulary) -> DataFrame:
 def film_credits(records: DataFrame) -> DataFrame:
     """One row per actor (role ``star``) or director credit, with its 1-based list position."""
 
-    def credits(col: str, role: str) -> Column:
-        return F.transform(
-            tokens(F.col(col)),
-            lambda x, i: F.struct(
-                F.lit(role).alias("role"), (i + 1).alias("position"), x.alias("name")
-            ),
+    def credits(col: str, role: str) -> str:
+        return (
+            f"transform({tokens_sql(col)}, (x, i) ->"
+            f" named_struct('role', '{role}', 'position', i + 1, 'name', x))"
         )
 
     return records.select(
-        "line_id", F.inline(F.concat(credits("stars", "star"), credits("director", "director")))
+        "line_id", F.expr(f"inline(concat({credits('stars', 'star')}, {credits('director', 'director')}))")
     )
 
 
 def film_genres(records: DataFrame, vocab: Vocabulary) -> DataFrame:
     """One row per genre tag occurrence, with its 1-based position among the tags."""
-    tagged = F.transform(
-        tokens(F.col("tags")), lambda x, i: F.struct((i + 1).alias("position"), x.alias("genre"))
-    )
-    kept = F.filter(tagged, lambda s: s["genre"].isin(*vocab.genres))
-    return records.select("line_id", F.inline(kept))
+    tagged = f"transform({tokens_sql('tags')}, (x, i) -> named_struct('position', i + 1, 'genre', x))"
+    kept = f"filter({tagged}, s -> s.genre IN ({in_list_sql(vocab.genres)}))"
+    return records.select("line_id", F.expr(f"inline({kept})"))

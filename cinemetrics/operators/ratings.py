@@ -78,9 +78,14 @@ def frequent_raters(ratings: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def approx_distinct_raters(ratings: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """One row: estimated distinct uids and distinct movie texts (HyperLogLog++)."""
+def approx_distinct_raters(ratings: DataFrame, lg_k: int = 16) -> DataFrame:
+    """One row: estimated distinct uids and distinct movie texts.
+
+    HyperLogLog sketches (``hll_sketch_agg``, 2^lg_k buckets; relative standard
+    error about 1.04 / sqrt(2^lg_k), 0.4% at the default) are built per task and
+    merged, so only one small sketch per task crosses the network.
+    """
     return ratings.agg(
-        F.approx_count_distinct("uid", rsd).cast("double").alias("raters"),
-        F.approx_count_distinct("movie", rsd).cast("double").alias("movies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).cast("double").alias("raters"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("movie", lg_k)).cast("double").alias("movies"),
     )

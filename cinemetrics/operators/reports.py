@@ -18,23 +18,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from cinemetrics import schema
-from cinemetrics.functions.text import tokens
+from cinemetrics.functions.jsonline import sql_str
+from cinemetrics.functions.text import tokens_sql
 from cinemetrics.operators import films
 from cinemetrics.sources.vocabulary import Vocabulary
 
 
-def _label_arrays(source: str, vocab: Vocabulary) -> Column:
-    """Array of label values a record contributes for one label source."""
+def _labels_sql(source: str, vocab: Vocabulary) -> str:
+    """SQL array of the label values a record contributes for one label source."""
     if source in ("stars", "director"):
-        return tokens(F.col(source))
+        return tokens_sql(source)
     if source == "genre":
-        return films.genres(F.col("_t"), vocab)
-    return F.array(F.col(source))
+        return films.genres_sql("_t", vocab)
+    return f"array({source})"
 
 
 def contributions(
@@ -50,27 +51,19 @@ def contributions(
     pieces = []
     for report in reports:
         source, measure = schema.ALL_REPORTS[report]
-        value = F.col("popularity") if measure == "mean" else F.lit(None).cast("bigint")
-        labels = _label_arrays(source, vocab)
-        piece = F.transform(labels, _tagger(report, value))
+        value = "popularity" if measure == "mean" else "CAST(NULL AS BIGINT)"
+        piece = (
+            f"transform({_labels_sql(source, vocab)}, x ->"
+            f" named_struct('report', {sql_str(report)}, 'name', x, 'value', {value}))"
+        )
         if measure == "mean":
-            piece = F.when(F.col("popularity").isNotNull(), piece).otherwise(
-                F.array().cast(piece_type())
-            )
+            piece = f"IF(popularity IS NULL, CAST(array() AS {PIECE_TYPE}), {piece})"
         pieces.append(piece)
-    rows = derived.select(F.inline(F.concat(*pieces)))
+    rows = derived.select(F.expr(f"inline(concat({', '.join(pieces)}))"))
     return rows.where(F.col("name").isNotNull())
 
 
-def _tagger(report: str, value: Column):
-    def tag(x: Column) -> Column:
-        return F.struct(F.lit(report).alias("report"), x.alias("name"), value.alias("value"))
-
-    return tag
-
-
-def piece_type() -> str:
-    return "array<struct<report:string,name:string,value:bigint>>"
+PIECE_TYPE = "ARRAY<STRUCT<report: STRING, name: STRING, value: BIGINT>>"
 
 
 def aggregate_contributions(rows: DataFrame) -> DataFrame:
@@ -113,8 +106,12 @@ def top_labels(report_df: DataFrame, n: int = 10) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
-def approx_distinct_labels(rows: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Estimated number of distinct labels per report (HyperLogLog++), from contribution rows."""
+def approx_distinct_labels(rows: DataFrame, lg_k: int = 16) -> DataFrame:
+    """Estimated number of distinct labels per report, from contribution rows.
+
+    One mergeable HyperLogLog sketch per report and task crosses the shuffle,
+    however many rows a label has.
+    """
     return rows.groupBy("report").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("labels")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("labels")
     )

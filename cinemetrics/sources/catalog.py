@@ -14,9 +14,6 @@ per-file load audit, and only complete records reach the reports.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_, or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,32 +31,30 @@ def decode_catalog(lines: DataFrame) -> DataFrame:
 
     Fields are NULL unless the line is accepted.  A string value is kept
     unescaped and unchanged; a bare number or boolean becomes its literal text.
+    The steps are separate projections, so each parse and type lookup runs
+    once per row and field.
     """
-    parsed = lines.withColumn("_j", jsonline.parse_object(F.col("line"), CATALOG_FIELDS))
-    kinds = [jsonline.value_kind(F.col("_j")[f]).alias(f"_k_{f}") for f in CATALOG_FIELDS]
-    texts = [
-        jsonline.scalar_text(F.col("line"), F.col("_j")[f], f).alias(f) for f in CATALOG_FIELDS
-    ]
+    cols = lines.columns
+    parsed = lines.select(*cols, jsonline.parse_object(F.col("line"), CATALOG_FIELDS).alias("_j"))
     typed = parsed.select(
-        *lines.columns,
-        (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()).alias("_parsed"),
-        *kinds,
-        *texts,
+        *cols, "_j", *[jsonline.variant_type("_j", f).alias(f"_t_{f}") for f in CATALOG_FIELDS]
     )
-    nested = reduce(
-        or_, [F.coalesce(F.col(f"_k_{f}").isin("array", "object"), F.lit(False)) for f in CATALOG_FIELDS]
+    nested = " OR ".join(jsonline.nested_sql(f"_t_{f}") for f in CATALOG_FIELDS)
+    staged = typed.select(
+        *cols,
+        (jsonline.parsed_ok("_j") & ~F.expr(nested)).alias("_ok"),
+        *[jsonline.scalar_text("line", "_j", f"_t_{f}", f).alias(f) for f in CATALOG_FIELDS],
     )
-    accepted = F.col("_parsed") & ~nested & jsonline.single_object_shape(F.col("line"))
-    present = reduce(and_, [F.col(f).isNotNull() for f in CATALOG_FIELDS])
+    present = " AND ".join(f"`{f}` IS NOT NULL" for f in CATALOG_FIELDS)
     status = (
-        F.when(jsonline.is_blank(F.col("line")), STATUS_BLANK)
-        .when(~accepted, STATUS_UNDECODABLE)
-        .when(~present, STATUS_INCOMPLETE)
+        F.when(jsonline.is_blank("line"), STATUS_BLANK)
+        .when(~(F.col("_ok") & jsonline.single_object_shape("line")), STATUS_UNDECODABLE)
+        .when(~F.expr(present), STATUS_INCOMPLETE)
         .otherwise(STATUS_COMPLETE)
     )
-    staged = typed.withColumn("_status", status)
+    staged = staged.withColumn("_status", status)
     keep = F.col("_status").isin(STATUS_INCOMPLETE, STATUS_COMPLETE)
-    return emit_decoded(staged, lines.columns, {f: F.when(keep, F.col(f)) for f in CATALOG_FIELDS})
+    return emit_decoded(staged, cols, {f: F.when(keep, F.col(f)) for f in CATALOG_FIELDS})
 
 
 def emit_decoded(df: DataFrame, passthrough, fields: dict) -> DataFrame:

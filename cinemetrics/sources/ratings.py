@@ -14,7 +14,7 @@ table with reason ``blank``, ``undecodable`` or ``invalid``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics.functions import jsonline
@@ -32,57 +32,57 @@ _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
 
-def _numeric_value(v: Column, kind: Column, default: float) -> Column:
-    """Double value of a number given bare or inside a string; default if absent or null.
+def _numeric_sql(parsed: str, type_col: str, field: str, default: str) -> str:
+    """SQL: double value of a number given bare or inside a string; ``default`` if absent or null.
 
     NULL for any other JSON value (text that is not a number, a boolean, an
     array or an object).
     """
-    text = v.cast("string")
-    value = (
-        F.when(kind.isNull() | (kind == "null"), F.lit(default).cast("double"))
-        .when(kind == "number", v.cast("double"))
-        .when((kind == "string") & text.rlike(_NUMBER_TEXT), text.try_cast("double"))
+    v = f"{parsed}.`{field}`"
+    return (
+        f"CASE WHEN {type_col} IS NULL OR {type_col} = 'VOID' THEN CAST({default} AS DOUBLE)"
+        f" WHEN {type_col} = 'STRING' THEN"
+        f"   IF(CAST({v} AS STRING) RLIKE {jsonline.sql_str(_NUMBER_TEXT)},"
+        f"      try_cast(CAST({v} AS STRING) AS DOUBLE), NULL)"
+        f" WHEN {type_col} = 'BOOLEAN' OR startswith({type_col}, 'ARRAY')"
+        f"   OR startswith({type_col}, 'OBJECT') THEN NULL"
+        f" ELSE CAST({v} AS DOUBLE) END"
     )
-    return value
 
 
 def decode_ratings(lines: DataFrame) -> DataFrame:
     """Add ``status`` and the decoded rating fields to each landed rating line."""
-    j = jsonline.parse_object(F.col("line"), RATING_FIELDS)
-    parsed = lines.withColumn("_j", j)
-    line = F.col("line")
-    kinds = {f: jsonline.value_kind(F.col("_j")[f]) for f in RATING_FIELDS}
-    staged = parsed.select(
-        *lines.columns,
-        (F.col("_j").isNotNull() & F.col("_j._corrupt").isNull()).alias("_parsed"),
-        jsonline.scalar_text(line, F.col("_j.movie"), "movie").alias("movie"),
-        jsonline.scalar_text(line, F.col("_j.timeStamp"), "timeStamp").alias("timeStamp"),
-        _numeric_value(F.col("_j.rate"), kinds["rate"], 0.0).alias("rate"),
-        _numeric_value(F.col("_j.uid"), kinds["uid"], 0.0).alias("_uid_d"),
+    cols = lines.columns
+    parsed = lines.select(*cols, jsonline.parse_object(F.col("line"), RATING_FIELDS).alias("_j"))
+    typed = parsed.select(
+        *cols, "_j", *[jsonline.variant_type("_j", f).alias(f"_t_{f}") for f in RATING_FIELDS]
     )
-    d = F.col("_uid_d")
-    uid = F.when(
-        (d >= _INT_MIN) & (d <= _INT_MAX), F.when(d == F.floor(d), d.cast("int"))
+    staged = typed.select(
+        *cols,
+        jsonline.parsed_ok("_j").alias("_ok"),
+        jsonline.scalar_text("line", "_j", "_t_movie", "movie").alias("movie"),
+        jsonline.scalar_text("line", "_j", "_t_timeStamp", "timeStamp").alias("timeStamp"),
+        F.expr(_numeric_sql("_j", "_t_rate", "rate", "0.0")).alias("rate"),
+        F.expr(_numeric_sql("_j", "_t_uid", "uid", "0")).alias("_uid_d"),
+    )
+    uid = F.expr(
+        f"CASE WHEN _uid_d BETWEEN {_INT_MIN} AND {_INT_MAX} AND _uid_d = floor(_uid_d)"
+        " THEN CAST(_uid_d AS INT) END"
     )
     staged = staged.withColumn("uid", uid)
-    accepted = F.col("_parsed") & jsonline.single_object_shape(line)
-    valid = (
-        F.col("movie").isNotNull()
-        & F.col("timeStamp").isNotNull()
-        & F.col("rate").isNotNull()
-        & F.col("uid").isNotNull()
+    valid = F.expr(
+        "movie IS NOT NULL AND timeStamp IS NOT NULL AND rate IS NOT NULL AND uid IS NOT NULL"
     )
     status = (
-        F.when(jsonline.is_blank(line), STATUS_BLANK)
-        .when(~accepted, STATUS_UNDECODABLE)
+        F.when(jsonline.is_blank("line"), STATUS_BLANK)
+        .when(~(F.col("_ok") & jsonline.single_object_shape("line")), STATUS_UNDECODABLE)
         .when(~valid, STATUS_INVALID)
         .otherwise(STATUS_VALID)
     )
     staged = staged.withColumn("_status", status)
     ok = F.col("_status") == STATUS_VALID
     fields = {c: F.when(ok, F.col(c)) for c in ("movie", "rate", "timeStamp", "uid")}
-    return emit_decoded(staged, lines.columns, fields)
+    return emit_decoded(staged, cols, fields)
 
 
 def rating_records(decoded: DataFrame) -> DataFrame:

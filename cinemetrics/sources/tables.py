@@ -14,12 +14,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    Decoding JSON lines costs far more CPU per byte than reading them, so an
+    input made of a few large row groups would leave most cores idle.  Only a
+    scan with fewer partitions than that is repartitioned round-robin; a large
+    input already arrives in many splits and is left alone, so at scale this
+    adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_film_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "film_lines")
+    return spread(read_table(spark, data_dir, "film_lines"))
 
 
 def read_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "rating_lines")
+    return spread(read_table(spark, data_dir, "rating_lines"))
 
 
 def read_published(spark: SparkSession, data_dir: str) -> DataFrame:
