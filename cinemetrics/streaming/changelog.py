@@ -1,0 +1,28 @@
+"""Per-batch changelog folders written from ``foreachBatch``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+
+def write_batch(df: DataFrame, root: str, output: str, batch_id: int) -> None:
+    """Write one micro-batch's rows for ``output``; a replay of the batch replaces them."""
+    df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/{output}/batch_id={batch_id}")
+
+
+def read_changelog(spark: SparkSession, root: str, output: str, schema: T.StructType) -> DataFrame:
+    """All committed rows of ``output`` with their ``batch_id`` (empty before the first batch)."""
+    path = f"{root.rstrip('/')}/{output}"
+    full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).option("basePath", path).parquet(path)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, asked of the file system that holds it."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
