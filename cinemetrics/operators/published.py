@@ -17,6 +17,24 @@ from cinemetrics import schema
 
 PUBLISHED_COLUMNS = ("report", "name", "cnt", "run_id", "written_at")
 
+# Reference SQL (standard SQL over a ``published_counts`` view) for the latest
+# value per label; used to test :func:`published_latest`.
+LATEST_PUBLISHED_SQL = """
+SELECT report, name, cnt, run_id, written_at
+FROM (
+  SELECT report, name, cnt, run_id, written_at,
+         row_number() OVER (PARTITION BY report, name
+                            ORDER BY written_at DESC, run_id DESC, cnt DESC) AS rn
+  FROM published_counts
+) AS ranked
+WHERE rn = 1
+"""
+
+# Reference SQL for the published rows without exact repeats.
+DISTINCT_PUBLISHED_SQL = """
+SELECT DISTINCT report, name, cnt, run_id, written_at FROM published_counts
+"""
+
 
 def published_latest(published: DataFrame) -> DataFrame:
     """The latest row per (report, name): latest written_at, then larger run_id, then larger cnt.

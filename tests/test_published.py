@@ -48,3 +48,19 @@ def test_append_overwrite_and_changes(spark):
         ("actor", "C"): (None, 3, "added"),
         ("type", "剧情"): (6, 7, "changed"),
     }
+
+
+def test_against_reference_sql(spark, data_root):
+    import duckdb
+
+    for which in ("odd", "sf0.01"):
+        path = f"{data_root}/{which}/published_counts.parquet"
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW published_counts AS SELECT * FROM read_parquet('{path}')")
+        pub = tables.read_published(spark, f"{data_root}/{which}")
+        for sql, df in ((ops.LATEST_PUBLISHED_SQL, ops.published_latest(pub)),
+                        (ops.DISTINCT_PUBLISHED_SQL, ops.published_dedup(pub))):
+            want = Counter((r, n, c, i, w.replace(tzinfo=None)) for r, n, c, i, w in con.execute(sql).fetchall())
+            got = Counter(tuple(x) for x in df.collect())
+            assert got == want
