@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinemetrics import schema
+from cinemetrics.session import materialize
 
 REPORT_COLUMN_TYPES = "name VARCHAR(255), cnt BIGINT"
 NUMBERED_COLUMN_TYPES = "name VARCHAR(255), count BIGINT, index INT"
@@ -55,13 +56,13 @@ def publish_reports_jdbc(
 ) -> None:
     """Write each report's rows of a tagged result to its own table.
 
-    The tagged result is materialized once (a checkpoint in the shared work
-    folder), so the catalog is read and aggregated once however many tables
-    are written, and a lost executor does not send the writers back to the
-    raw lines.
+    The tagged result is written once to the shared work folder and read back,
+    so the catalog is read and aggregated once however many tables are
+    written, and a lost executor does not send the writers back to the raw
+    lines.
     """
     chosen = list(reports) if reports is not None else list(schema.CATALOG_REPORTS)
-    stored = tagged.checkpoint(eager=True)
+    stored = materialize(tagged.where(F.col("report").isin(*chosen)), "publish")
     for name in chosen:
         write_report_jdbc(stored.where(F.col("report") == name), url, name, mode, properties)
 

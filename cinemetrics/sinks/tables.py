@@ -41,6 +41,23 @@ def publish_reports(
     )
 
 
+def republish_all(tagged: DataFrame, root: str) -> None:
+    """Replace the whole destination with the tagged result; safe to rerun after a stop.
+
+    A static overwrite clears every table, including one the new result has
+    no rows for, and the commit protocol publishes the new files only when
+    the job commits.  A run that stops part way is redone by running again,
+    which ends with exactly one copy of each row.
+    """
+    (
+        tagged.select("report", "name", "cnt")
+        .write.partitionBy("report")
+        .option("partitionOverwriteMode", "static")
+        .mode("overwrite")
+        .parquet(root)
+    )
+
+
 def read_destination(spark: SparkSession, root: str) -> DataFrame:
     """All destination rows as ``(report, name, cnt)``."""
     return spark.read.schema(

@@ -58,3 +58,16 @@ def test_number_within_matches_sorted_order(spark):
         names = sorted((n for r, n in rows if r == rep), key=lambda s: s.encode())
         expected.update({(rep, n): i + 1 for i, n in enumerate(names)})
     assert got == expected
+
+
+def test_republish_after_interrupted_attempt(spark, tmp_path):
+    root = str(tmp_path / "dest2")
+    stale = spark.createDataFrame(
+        [("actor", "old", 1), ("type_show", "剧情", 5)], "report STRING, name STRING, cnt BIGINT"
+    )
+    dest.publish_reports(stale, root, reports=["actor", "type_show"])
+    fresh = _report(spark).selectExpr("'actor' AS report", "name", "cnt")
+    dest.republish_all(fresh, root)
+    dest.republish_all(fresh, root)
+    got = sorted(tuple(r) for r in dest.read_destination(spark, root).collect())
+    assert got == sorted(tuple(r) for r in fresh.collect())
