@@ -21,7 +21,26 @@ def complete_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary(spark: SparkSession, data_dir: str) -> Vocabulary:
-    return Vocabulary.from_table(tables.read_tag_vocab(spark, data_dir))
+    """The tag vocabulary of a data folder, loaded once per session and file version."""
+    path = tables.table_path(data_dir, "tag_vocab")
+    key = (spark.sparkContext.applicationId, path, _modified(spark, path))
+    if key not in _VOCABULARIES:
+        _VOCABULARIES[key] = Vocabulary.from_table(tables.read_tag_vocab(spark, data_dir))
+    return _VOCABULARIES[key]
+
+
+_VOCABULARIES: dict[tuple, Vocabulary] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int:
+    """Latest modification time under ``path`` (a file or a folder of part files)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    status = fs.getFileStatus(hpath)
+    if not status.isDirectory():
+        return status.getModificationTime()
+    return max([s.getModificationTime() for s in fs.listStatus(hpath)] + [status.getModificationTime()])
 
 
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -68,3 +68,11 @@ def read_destination(spark: SparkSession, root: str) -> DataFrame:
 def seed_destination(rows: DataFrame, root: str) -> None:
     """Load existing ``(report, name, cnt)`` rows into a destination folder."""
     publish_reports(rows, root, reports=sorted(schema.ALL_REPORTS), mode="append")
+
+
+def write_numbered_table(numbered: DataFrame, path: str) -> None:
+    """Write ``(name, count, index)`` rows to the table at ``path``, creating it if missing.
+
+    Only that table is touched; each write replaces its rows.
+    """
+    numbered.select("name", "count", "index").write.mode("overwrite").parquet(path)

@@ -71,3 +71,30 @@ def test_republish_after_interrupted_attempt(spark, tmp_path):
     dest.republish_all(fresh, root)
     got = sorted(tuple(r) for r in dest.read_destination(spark, root).collect())
     assert got == sorted(tuple(r) for r in fresh.collect())
+
+
+def test_text_files_decode_like_tables(spark, tmp_path):
+    from cinemetrics.operators import ratings as ops
+    from cinemetrics.sources import ratings
+    from cinemetrics.sources.text_files import read_landed_text
+
+    folder = tmp_path / "ratings_in"
+    folder.mkdir()
+    # Made-up rating lines split over two files of one folder.
+    (folder / "a.jsonl").write_text('{"movie":"m1","rate":5,"timeStamp":"1","uid":1}\n\n{"movie":"m2","rate":4,"timeStamp":"2","uid":1}\n')
+    (folder / "b.jsonl").write_text('{"movie":"m1","rate":"3","timeStamp":"3","uid":"2"}\nnot json\n')
+    lines = read_landed_text(spark, str(folder))
+    recs = ratings.rating_records(ratings.decode_ratings(lines))
+    assert [(r.uid, r.cnt) for r in ops.top_raters(recs, 5).orderBy("rank").collect()] == [(1, 2), (2, 1)]
+    single = read_landed_text(spark, str(folder / "a.jsonl"))
+    assert single.count() == 3
+
+
+def test_numbered_table(spark, tmp_path):
+    numbered = number_within(_report(spark), [], ["name"], "index").withColumnRenamed("cnt", "count")
+    path = str(tmp_path / "numbered")
+    dest.write_numbered_table(numbered, path)
+    dest.write_numbered_table(numbered, path)
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.index)
+    assert [r.name for r in rows] == sorted(LABELS, key=lambda s: s.encode())
+    assert [r.index for r in rows] == list(range(1, len(LABELS) + 1))
