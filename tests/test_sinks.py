@@ -95,6 +95,6 @@ def test_numbered_table(spark, tmp_path):
     path = str(tmp_path / "numbered")
     dest.write_numbered_table(numbered, path)
     dest.write_numbered_table(numbered, path)
-    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r.index)
+    rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["index"])
     assert [r.name for r in rows] == sorted(LABELS, key=lambda s: s.encode())
-    assert [r.index for r in rows] == list(range(1, len(LABELS) + 1))
+    assert [r["index"] for r in rows] == list(range(1, len(LABELS) + 1))
