@@ -95,6 +95,11 @@ def report(records: DataFrame, vocab: Vocabulary, name: str) -> DataFrame:
     return tagged_reports(records, vocab, [name]).select("name", "cnt")
 
 
+def sort_report(report_df: DataFrame) -> DataFrame:
+    """A report ordered by its bare label, in UTF-8 byte order."""
+    return report_df.orderBy(F.col("name").asc())
+
+
 def top_labels(report_df: DataFrame, n: int = 10) -> DataFrame:
     """The ``min(n, labels)`` rows with the highest cnt; ties to the smaller name (UTF-8 bytes).
 

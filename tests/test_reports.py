@@ -141,3 +141,19 @@ def test_top_labels_ties_by_bytes(spark):
     df = spark.createDataFrame(rows, "name STRING, cnt BIGINT")
     got = [(r.name, r.rank) for r in reports.top_labels(df, 4).orderBy("rank").collect()]
     assert got == [("", 1), ("a", 2), ("b", 3), ("A", 4)]
+
+
+def test_generic_aggregates_match_reports(table_case):
+    from pyspark.sql import functions as F
+
+    from cinemetrics.operators.aggregates import count_by, integer_mean_by
+
+    records, vocab, expected, _ = table_case
+    derived = films.with_attributes(records, vocab)
+    assert {r.name: r.cnt for r in count_by(derived, "territory").collect()} == expected["territory"]
+    assert {r.name: r.cnt for r in count_by(derived, F.col("score")).collect()} == expected["user_rate"]
+    got = {r.name: r.cnt for r in integer_mean_by(derived, "territory", "popularity").collect()}
+    assert got == expected["territory_show"]
+    assert [r.name for r in reports.sort_report(count_by(derived, "score")).collect()] == sorted(
+        expected["user_rate"], key=lambda s: s.encode()
+    )
