@@ -49,6 +49,11 @@ COUNT_SCHEMA = T.StructType(
 RANK_SCHEMA = T.StructType([*COUNT_SCHEMA.fields, T.StructField("rank", T.IntegerType())])
 
 
+def utc_hour(ts: str):
+    """The timestamp truncated to its UTC hour, whatever the session time zone."""
+    return F.expr(f"timestamp_seconds(floor(unix_seconds({ts}) / 3600) * 3600)")
+
+
 def rating_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Landed rating lines (Parquet files in ``landing_dir``) as a stream, oldest files first."""
     return (
@@ -71,7 +76,7 @@ def start_rating_streams(
         decoded = ratings.decode_ratings(batch).persist()
         try:
             write_batch(ratings.rating_rejects(decoded), out_root, "rejects", batch_id)
-            hourly = decoded.groupBy(F.date_trunc("hour", "loaded_at").alias("hour_start")).agg(
+            hourly = decoded.groupBy(utc_hour("loaded_at").alias("hour_start")).agg(
                 F.count(F.lit(1)).alias("lines"),
                 F.count(F.when(F.col("status") == ratings.STATUS_VALID, 1)).alias("valid"),
             )
