@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics import schema
-from cinemetrics.operators import films, reports
+from cinemetrics.operators import films, quality, reports
 from cinemetrics.operators.positions import number_within
 from cinemetrics.sources import catalog, tables
 from cinemetrics.sources.vocabulary import Vocabulary
@@ -217,3 +217,8 @@ def numbered_report(spark: SparkSession, data_dir: str, report: str = "territory
     r = _report(spark, data_dir, report)
     numbered = number_within(r, [], ["name"], "index")
     return numbered.select("name", F.col("cnt").alias("count"), "index")
+
+
+def catalog_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed catalog file: rows, line numbers, deliveries and landing times."""
+    return quality.file_deliveries(tables.read_film_lines(spark, data_dir))

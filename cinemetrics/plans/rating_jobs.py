@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinemetrics.operators import quality
 from cinemetrics.operators import ratings as ops
 from cinemetrics.sources import ratings, tables
 
@@ -75,3 +76,13 @@ def frequent_raters(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame
 def approx_distinct_raters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raters and movies."""
     return ops.approx_distinct_raters(rating_records(spark, data_dir))
+
+
+def rating_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival hour, how late valid ratings landed after their time stamp."""
+    return quality.arrival_delays(decoded_ratings(spark, data_dir))
+
+
+def resent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings resent as new lines (same uid, movie and time stamp)."""
+    return quality.resent_ratings(rating_records(spark, data_dir))
