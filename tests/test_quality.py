@@ -31,3 +31,19 @@ def test_resent_and_delays(spark, odd_dir):
     delays = quality.arrival_delays(decoded).collect()
     assert sum(r.valid for r in delays) == len(rows)
     assert all(r.late_1d <= r.late_1h <= r.valid for r in delays)
+
+
+def test_file_deliveries_against_reference_sql(spark, data_root):
+    import duckdb
+
+    for which in ("odd", "sf0.01"):
+        path = f"{data_root}/{which}/film_lines.parquet"
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW film_lines AS SELECT * FROM read_parquet('{path}')")
+        want = Counter(
+            (f, n, ln, d, a.replace(tzinfo=None), b.replace(tzinfo=None))
+            for f, n, ln, d, a, b in con.execute(quality.FILE_DELIVERIES_SQL).fetchall()
+        )
+        got = Counter(tuple(r) for r in quality.file_deliveries(tables.read_film_lines(spark, f"{data_root}/{which}")).collect())
+        assert got == want
