@@ -55,6 +55,21 @@ def parse_object(line: Column, fields: Iterable[str]) -> Column:
     return F.from_json(line, variant_struct_ddl(fields), JSON_OPTIONS)
 
 
+def text_struct_ddl(fields: Iterable[str]) -> str:
+    cols = ", ".join(f"`{f}`: STRING" for f in fields)
+    return f"STRUCT<{cols}, `_corrupt`: STRING>"
+
+
+def parses_as_json_text(line: Column, fields: Iterable[str]) -> Column:
+    """The line parses as an object when values are read as plain text.
+
+    Used only for lines the VARIANT parse rejected: VARIANT refuses an object
+    value whose keys repeat, which JSON itself allows.
+    """
+    j = F.from_json(line, text_struct_ddl(fields), JSON_OPTIONS)
+    return j.isNotNull() & j["_corrupt"].isNull()
+
+
 def parsed_ok(parsed: str = "_j") -> Column:
     """The line parsed as an object (first value only; see :func:`single_object_shape`)."""
     return F.expr(f"{parsed} IS NOT NULL AND {parsed}._corrupt IS NULL")
@@ -120,10 +135,15 @@ def kind_sql(type_col: str) -> str:
     )
 
 
-def number_literal_sql(line: str, field: str) -> str:
-    """SQL for the literal text of a bare number given to ``field`` in the raw line."""
+def number_literal_sql(line: str, field: str, last: bool = False) -> str:
+    """SQL for the literal text of a bare number given to ``field`` in the raw line.
+
+    The first occurrence of the key, or with ``last`` the last one.
+    """
+    lead = "^(?s:.*)" if last else ""
     pattern = (
-        r'(?:^|[{,])[ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
+        lead
+        + r'(?:^|[{,])[ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
         + JSON_NUMBER
         + r")[ \t\r\n]*[,}]"
     )
@@ -133,16 +153,22 @@ def number_literal_sql(line: str, field: str) -> str:
 def scalar_text(line: str, parsed: str, type_col: str, field: str) -> Column:
     """Text of a scalar value: a string unescaped, a number or boolean as written.
 
-    NULL for an absent key, JSON null, an array or an object.
+    NULL for an absent key, JSON null, an array or an object.  The literal of
+    a bare number is looked up in the line and used only when it has the
+    parsed value; otherwise (the key repeated, or also used inside a nested
+    value) the parsed number's own text is used.
     """
     v = f"{parsed}.`{field}`"
-    literal = number_literal_sql(line, field)
+    first = number_literal_sql(line, field)
+    last = number_literal_sql(line, field, last=True)
     return F.expr(
         f"CASE WHEN {type_col} IN ('STRING', 'BOOLEAN') THEN CAST({v} AS STRING)"
         f" WHEN {type_col} = 'VOID' OR startswith({type_col}, 'ARRAY')"
         f"   OR startswith({type_col}, 'OBJECT') THEN NULL"
-        f" WHEN {type_col} IS NOT NULL THEN"
-        f"   coalesce(nullif({literal}, ''), CAST({v} AS STRING)) END"
+        f" WHEN {type_col} IS NULL THEN NULL"
+        f" WHEN try_cast({first} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {first}"
+        f" WHEN try_cast({last} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {last}"
+        f" ELSE CAST({v} AS STRING) END"
     )
 
 

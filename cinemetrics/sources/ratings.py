@@ -79,6 +79,12 @@ def decode_ratings(lines: DataFrame) -> DataFrame:
         .when(~valid, STATUS_INVALID)
         .otherwise(STATUS_VALID)
     )
+    # A line whose only fault is a nested value with repeated keys parses as
+    # text; such a value cannot be a valid field, so the line is invalid.
+    fallback = jsonline.parses_as_json_text(F.col("line"), RATING_FIELDS) & jsonline.single_object_shape("line")
+    status = F.when(
+        (status == STATUS_UNDECODABLE) & ~F.col("_ok") & fallback, F.lit(STATUS_INVALID)
+    ).otherwise(status)
     staged = staged.withColumn("_status", status)
     ok = F.col("_status") == STATUS_VALID
     fields = {c: F.when(ok, F.col(c)) for c in ("movie", "rate", "timeStamp", "uid")}
