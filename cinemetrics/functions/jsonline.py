@@ -66,8 +66,8 @@ def parses_as_json_text(line: Column, fields: Iterable[str]) -> Column:
     Used only for lines the VARIANT parse rejected: VARIANT refuses an object
     value whose keys repeat, which JSON itself allows.
     """
-    j = F.from_json(line, text_struct_ddl(fields), JSON_OPTIONS)
-    return j.isNotNull() & j["_corrupt"].isNull()
+    # Callers exclude blank lines, so a NULL struct does not occur here.
+    return F.from_json(line, text_struct_ddl(fields), JSON_OPTIONS)["_corrupt"].isNull()
 
 
 def parsed_ok(parsed: str = "_j") -> Column:

@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from cinemetrics import schema
 
@@ -88,3 +89,31 @@ def report_changes(fresh: DataFrame, latest: DataFrame) -> DataFrame:
         .where(F.col("change").isNotNull())
         .select("report", "name", "old_cnt", "new_cnt", "change")
     )
+
+
+def label_history(published: DataFrame) -> DataFrame:
+    """Per (report, name): runs that published it, first and last write, latest value, changes.
+
+    Each run's value is its last write (latest written_at, then larger cnt);
+    ``changes`` counts consecutive runs, in write order, whose values differ.
+    Exact repeats are folded first by a map-side-combined aggregate, so the
+    window only sees one row per label and run.
+    """
+    per_run = published.groupBy("report", "name", "run_id").agg(
+        F.max(F.struct("written_at", "cnt")).alias("_m")
+    ).select("report", "name", "run_id", F.col("_m.written_at").alias("written_at"), F.col("_m.cnt").alias("cnt"))
+    w = Window.partitionBy("report", "name").orderBy("written_at", "run_id")
+    flagged = per_run.withColumn(
+        "_changed", F.coalesce((F.lag("cnt").over(w) != F.col("cnt")).cast("int"), F.lit(0))
+    )
+    out = flagged.groupBy("report", "name").agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
+        F.max(F.struct("written_at", "run_id", "cnt")).alias("_last"),
+        F.sum("_changed").cast("bigint").alias("changes"),
+    )
+    return out.select(
+        "report", "name", "runs", "first_written_at", "last_written_at",
+        F.col("_last.cnt").alias("latest_cnt"), "changes",
+    )

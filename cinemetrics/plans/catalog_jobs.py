@@ -138,12 +138,15 @@ def tagged_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def tagged_reports_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """All eleven reports counting each distinct line text once.
 
-    Lines are de-duplicated on their raw text before decoding, so repeated
-    copies are neither decoded nor counted twice.
+    Lines are decoded where they are read; the de-duplication then shuffles a
+    SHA-256 of each line's text plus only the six fields the reports read, so
+    long descriptions never cross the network.
     """
-    lines = tables.read_film_lines(spark, data_dir).dropDuplicates(["line"])
+    lines = tables.read_film_lines(spark, data_dir).withColumn("_h", F.sha2("line", 256))
     records = catalog.complete_records(catalog.decode_catalog(lines))
-    return reports.tagged_reports(records, vocabulary(spark, data_dir))
+    needed = ["stars", "director", "tags", "play_time", "score", "hot"]
+    distinct = records.select("_h", *needed).dropDuplicates(["_h"])
+    return reports.tagged_reports(distinct, vocabulary(spark, data_dir))
 
 
 def sorted_reports(spark: SparkSession, data_dir: str) -> DataFrame:

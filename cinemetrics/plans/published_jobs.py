@@ -39,3 +39,8 @@ def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels whose fresh value differs from the latest published one."""
     latest = ops.published_latest(tables.read_published(spark, data_dir))
     return ops.report_changes(tagged_reports(spark, data_dir), latest)
+
+
+def published_label_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per report label: runs, first and last write, latest value and value changes."""
+    return ops.label_history(tables.read_published(spark, data_dir))

@@ -69,22 +69,25 @@ def decode_ratings(lines: DataFrame) -> DataFrame:
         f"CASE WHEN _uid_d BETWEEN {_INT_MIN} AND {_INT_MAX} AND _uid_d = floor(_uid_d)"
         " THEN CAST(_uid_d AS INT) END"
     )
-    staged = staged.withColumn("uid", uid)
+    staged = staged.withColumn("uid", uid).withColumn("_shape", jsonline.single_object_shape("line"))
     valid = F.expr(
         "movie IS NOT NULL AND timeStamp IS NOT NULL AND rate IS NOT NULL AND uid IS NOT NULL"
     )
     status = (
         F.when(jsonline.is_blank("line"), STATUS_BLANK)
-        .when(~(F.col("_ok") & jsonline.single_object_shape("line")), STATUS_UNDECODABLE)
+        .when(~(F.col("_ok") & F.col("_shape")), STATUS_UNDECODABLE)
         .when(~valid, STATUS_INVALID)
         .otherwise(STATUS_VALID)
     )
     # A line whose only fault is a nested value with repeated keys parses as
     # text; such a value cannot be a valid field, so the line is invalid.
-    fallback = jsonline.parses_as_json_text(F.col("line"), RATING_FIELDS) & jsonline.single_object_shape("line")
+    fallback = jsonline.parses_as_json_text(F.col("line"), RATING_FIELDS)
+    staged = staged.withColumn("_first_status", status)
+    first = F.col("_first_status")
     status = F.when(
-        (status == STATUS_UNDECODABLE) & ~F.col("_ok") & fallback, F.lit(STATUS_INVALID)
-    ).otherwise(status)
+        (first == STATUS_UNDECODABLE) & ~F.col("_ok") & F.col("_shape"),
+        F.when(fallback, F.lit(STATUS_INVALID)).otherwise(first),
+    ).otherwise(first)
     staged = staged.withColumn("_status", status)
     ok = F.col("_status") == STATUS_VALID
     fields = {c: F.when(ok, F.col(c)) for c in ("movie", "rate", "timeStamp", "uid")}

@@ -64,3 +64,21 @@ def test_against_reference_sql(spark, data_root):
             want = Counter((r, n, c, i, w.replace(tzinfo=None)) for r, n, c, i, w in con.execute(sql).fetchall())
             got = Counter(tuple(x) for x in df.collect())
             assert got == want
+
+
+def test_label_history_matches_brute_force(spark, data_root):
+    pub = tables.read_published(spark, f"{data_root}/odd")
+    runs = {}
+    for r in pub.collect():
+        key = (r.report, r.name)
+        cur = runs.setdefault(key, {}).get(r.run_id)
+        if cur is None or (r.written_at, r.cnt) > cur:
+            runs[key][r.run_id] = (r.written_at, r.cnt)
+    expected = {}
+    for key, by_run in runs.items():
+        seq = sorted((w, rid, c) for rid, (w, c) in by_run.items())
+        changes = sum(1 for a, b in zip(seq, seq[1:]) if a[2] != b[2])
+        expected[key] = (len(seq), seq[0][0], seq[-1][0], seq[-1][2], changes)
+    got = {(r.report, r.name): (r.runs, r.first_written_at, r.last_written_at, r.latest_cnt, r.changes)
+           for r in ops.label_history(pub).collect()}
+    assert got == expected

@@ -157,3 +157,16 @@ def test_generic_aggregates_match_reports(table_case):
     assert [r.name for r in reports.sort_report(count_by(derived, "score")).collect()] == sorted(
         expected["user_rate"], key=lambda s: s.encode()
     )
+
+
+def test_distinct_line_reports_match_brute_force(spark, data_root):
+    from cinemetrics.plans import catalog_jobs
+
+    d = f"{data_root}/odd"
+    vocab = Vocabulary.from_table(tables.read_tag_vocab(spark, d))
+    texts = {r.line for r in tables.read_film_lines(spark, d).select("line").collect()}
+    recs = [f for st, f in (O.decode_catalog_line(t) for t in texts) if st == "complete"]
+    expected = brute.reports(recs, (set(vocab.genres), set(vocab.features), set(vocab.years)))
+    got = _as_dict(catalog_jobs.tagged_reports_distinct(spark, d))
+    for r in schema.CATALOG_REPORTS:
+        assert got.get(r, {}) == expected[r], r
