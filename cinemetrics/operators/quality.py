@@ -83,3 +83,19 @@ def resent_ratings(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"), F.count_distinct("rate").alias("rates")
     )
     return grouped.where(F.col("copies") >= 2)
+
+
+def line_versions(lines: DataFrame) -> DataFrame:
+    """Line slots (src_file, line_no) whose text differs between deliveries.
+
+    Texts are compared through a SHA-256 of each line, counted first per
+    (slot, text) and then per slot, so no line text is shuffled.  Columns:
+    src_file, line_no, deliveries (rows landed in the slot) and versions
+    (distinct texts among them, at least two).
+    """
+    hashed = lines.select("src_file", "line_no", F.sha2("line", 256).alias("_h"))
+    per_text = hashed.groupBy("src_file", "line_no", "_h").agg(F.count(F.lit(1)).alias("n"))
+    per_slot = per_text.groupBy("src_file", "line_no").agg(
+        F.sum("n").cast("bigint").alias("deliveries"), F.count(F.lit(1)).alias("versions")
+    )
+    return per_slot.where(F.col("versions") >= 2)

@@ -225,3 +225,8 @@ def numbered_report(spark: SparkSession, data_dir: str, report: str = "territory
 def catalog_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed catalog file: rows, line numbers, deliveries and landing times."""
     return quality.file_deliveries(tables.read_film_lines(spark, data_dir))
+
+
+def catalog_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog line slots whose text changed between deliveries of the same file."""
+    return quality.line_versions(tables.read_film_lines(spark, data_dir))

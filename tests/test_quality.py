@@ -47,3 +47,13 @@ def test_file_deliveries_against_reference_sql(spark, data_root):
         )
         got = Counter(tuple(r) for r in quality.file_deliveries(tables.read_film_lines(spark, f"{data_root}/{which}")).collect())
         assert got == want
+
+
+def test_line_versions(spark, odd_dir):
+    lines = tables.read_film_lines(spark, odd_dir)
+    slots = defaultdict(Counter)
+    for r in lines.select("src_file", "line_no", "line").collect():
+        slots[(r.src_file, r.line_no)][r.line] += 1
+    expected = {k: (sum(c.values()), len(c)) for k, c in slots.items() if len(c) >= 2}
+    got = {(r.src_file, r.line_no): (r.deliveries, r.versions) for r in quality.line_versions(lines).collect()}
+    assert got == expected
