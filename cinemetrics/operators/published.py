@@ -18,10 +18,11 @@ from cinemetrics import schema
 
 PUBLISHED_COLUMNS = ("report", "name", "cnt", "run_id", "written_at")
 
-# Reference SQL (standard SQL over a ``published_counts`` view) for the latest
-# value per label; used to test :func:`published_latest`.
+# Reference SQL (DuckDB, over a ``published_counts`` view) for the latest value
+# per label; used to test :func:`published_latest`.  Times come out as UTC
+# wall-clock timestamps.
 LATEST_PUBLISHED_SQL = """
-SELECT report, name, cnt, run_id, written_at
+SELECT report, name, cnt, run_id, timezone('UTC', written_at) AS written_at
 FROM (
   SELECT report, name, cnt, run_id, written_at,
          row_number() OVER (PARTITION BY report, name
@@ -31,9 +32,10 @@ FROM (
 WHERE rn = 1
 """
 
-# Reference SQL for the published rows without exact repeats.
+# Reference SQL (DuckDB) for the published rows without exact repeats.
 DISTINCT_PUBLISHED_SQL = """
-SELECT DISTINCT report, name, cnt, run_id, written_at FROM published_counts
+SELECT DISTINCT report, name, cnt, run_id, timezone('UTC', written_at) AS written_at
+FROM published_counts
 """
 
 

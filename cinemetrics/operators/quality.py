@@ -31,15 +31,15 @@ def arrival_delays(decoded_ratings: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (standard SQL over a ``film_lines`` view) for file deliveries;
-# used to test :func:`file_deliveries`.
+# Reference SQL (DuckDB, over a ``film_lines`` view) for file deliveries; used
+# to test :func:`file_deliveries`.  Times come out as UTC wall-clock timestamps.
 FILE_DELIVERIES_SQL = """
 SELECT src_file,
        CAST(sum(copies) AS BIGINT) AS lines,
        count(*) AS line_numbers,
        max(copies) AS deliveries,
-       min(first_at) AS first_loaded_at,
-       max(last_at) AS last_loaded_at
+       timezone('UTC', min(first_at)) AS first_loaded_at,
+       timezone('UTC', max(last_at)) AS last_loaded_at
 FROM (
   SELECT src_file, line_no, count(*) AS copies,
          min(loaded_at) AS first_at, max(loaded_at) AS last_at
