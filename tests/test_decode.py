@@ -138,3 +138,17 @@ def test_every_line_accounted_once(spark, data_root):
     assert ratings.rating_rejects(rd).count() + ratings.rating_records(rd).count() == nr
     raudit = ratings.rating_load_audit(rd).collect()
     assert all(r.blank + r.undecodable + r.invalid + r.valid == r.lines for r in raudit)
+
+
+def test_repeated_lines_match_brute_force(spark, data_root):
+    from collections import defaultdict
+
+    d = f"{data_root}/odd"
+    lines = tables.read_film_lines(spark, d)
+    copies = defaultdict(list)
+    for r in lines.select("src_file", "line").collect():
+        if O.decode_catalog_line(r.line)[0] in ("complete", "incomplete"):
+            copies[r.line].append(r.src_file)
+    expected = {t: (len(fs), len(set(fs))) for t, fs in copies.items() if len(fs) >= 2}
+    got = {r.line: (r.copies, r.files) for r in catalog.repeated_lines(catalog.decode_catalog(lines)).collect()}
+    assert got == expected
