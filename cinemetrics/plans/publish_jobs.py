@@ -63,3 +63,17 @@ def export_report_text(spark: SparkSession, data_dir: str, out_path: str, report
 def publish_numbered_report(spark: SparkSession, data_dir: str, table_path: str, report: str = "territory") -> None:
     """Write one report with a row number per label to its own numbered table."""
     destination.write_numbered_table(numbered_report(spark, data_dir, report), table_path)
+
+
+def export_top_raters(spark: SparkSession, ratings_path: str, out_path: str, n: int = 5) -> DataFrame:
+    """Rank the most active users of a file or folder of raw rating lines and write them.
+
+    Lines ``uid<TAB>cnt`` in rank order, no header or quoting, into a new
+    folder (an existing folder makes the write fail).  Returns the ranking.
+    """
+    from cinemetrics.operators.ratings import top_raters
+    from cinemetrics.sources import read_ratings
+
+    ranked = top_raters(read_ratings(spark, ratings_path), n)
+    text.write_ranked_lines(ranked, out_path, "uid", "cnt")
+    return ranked

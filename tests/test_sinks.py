@@ -98,3 +98,20 @@ def test_numbered_table(spark, tmp_path):
     rows = sorted(spark.read.parquet(path).collect(), key=lambda r: r["index"])
     assert [r.name for r in rows] == sorted(LABELS, key=lambda s: s.encode())
     assert [r["index"] for r in rows] == list(range(1, len(LABELS) + 1))
+
+
+def test_export_top_raters_from_text(spark, tmp_path):
+    from cinemetrics.plans.publish_jobs import export_top_raters
+
+    src = tmp_path / "r.jsonl"
+    # Made-up rating lines.
+    src.write_text("\n".join(
+        ['{"movie":"m","rate":1,"timeStamp":"1","uid":3}'] * 3
+        + ['{"movie":"m","rate":1,"timeStamp":"1","uid":1}'] * 3
+        + ['{"movie":"m","rate":1,"timeStamp":"1"}', "junk"]
+    ) + "\n")
+    out = str(tmp_path / "top")
+    export_top_raters(spark, str(src), out)
+    assert [r.value for r in spark.read.text(out).collect()] == ["1\t3", "3\t3", "0\t1"]
+    with pytest.raises(AnalysisException):
+        export_top_raters(spark, str(src), out)
