@@ -14,18 +14,30 @@ from cinemetrics.functions.jsonline import sql_str
 POPULARITY_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?([万亿]?)\z"
 
 
-def tokens_sql(s: str) -> str:
-    """Split a comma-separated list the way the catalog defines it.
+def _regex_literal(sep: str) -> str:
+    """A Java regex matching ``sep`` literally.
 
-    Trailing commas are removed, then the rest is split on commas: an empty
-    string is one empty token, a string of commas has no tokens, leading and
-    inner empty tokens stay, and nothing is trimmed.
+    A single ordinary character stays bare, so ``split`` keeps Java's fast
+    path that needs no pattern compilation.
     """
-    rest = f"regexp_replace({s}, {sql_str(r',+\z')}, '')"
+    if len(sep) == 1 and sep not in ".$|()[]{}^?*+\\":
+        return sep
+    return r"\Q" + sep + r"\E"
+
+
+def tokens_sql(s: str, sep: str = ",") -> str:
+    """Split a separated list the way the catalog defines it.
+
+    Trailing separators are removed, then the rest is split on the separator:
+    an empty string is one empty token, a string of separators has no tokens,
+    leading and inner empty tokens stay, and nothing is trimmed.
+    """
+    q = _regex_literal(sep)
+    rest = f"regexp_replace({s}, {sql_str('(?:' + q + ')+' + chr(92) + 'z')}, '')"
     return (
         f"CASE WHEN {s} = '' THEN array('')"
         f" WHEN {rest} = '' THEN CAST(array() AS ARRAY<STRING>)"
-        f" ELSE split({rest}, ',', -1) END"
+        f" ELSE split({rest}, {sql_str(q)}, -1) END"
     )
 
 
