@@ -93,6 +93,29 @@ def report_changes(fresh: DataFrame, latest: DataFrame) -> DataFrame:
     )
 
 
+# Reference SQL (DuckDB) for the label history; used to test :func:`label_history`.
+LABEL_HISTORY_SQL = """
+WITH per_run AS (
+  SELECT report, name, run_id,
+         max(written_at) AS written_at,
+         arg_max(cnt, (written_at, cnt)) AS cnt
+  FROM published_counts
+  GROUP BY report, name, run_id
+), flagged AS (
+  SELECT *, CASE WHEN lag(cnt) OVER (PARTITION BY report, name ORDER BY written_at, run_id) <> cnt
+                 THEN 1 ELSE 0 END AS changed
+  FROM per_run
+)
+SELECT report, name, count(*) AS runs,
+       timezone('UTC', min(written_at)) AS first_written_at,
+       timezone('UTC', max(written_at)) AS last_written_at,
+       arg_max(cnt, (written_at, run_id, cnt)) AS latest_cnt,
+       CAST(sum(changed) AS BIGINT) AS changes
+FROM flagged
+GROUP BY report, name
+"""
+
+
 def label_history(published: DataFrame) -> DataFrame:
     """Per (report, name): runs that published it, first and last write, latest value, changes.
 

@@ -82,3 +82,15 @@ def test_label_history_matches_brute_force(spark, data_root):
     got = {(r.report, r.name): (r.runs, r.first_written_at, r.last_written_at, r.latest_cnt, r.changes)
            for r in ops.label_history(pub).collect()}
     assert got == expected
+
+
+def test_label_history_against_reference_sql(spark, data_root):
+    import duckdb
+
+    for which in ("odd", "sf0.01"):
+        con = duckdb.connect()
+        con.execute("SET TimeZone = 'UTC'")
+        con.execute(f"CREATE VIEW published_counts AS SELECT * FROM read_parquet('{data_root}/{which}/published_counts.parquet')")
+        want = Counter(tuple(r) for r in con.execute(ops.LABEL_HISTORY_SQL).fetchall())
+        got = Counter(tuple(r) for r in ops.label_history(tables.read_published(spark, f"{data_root}/{which}")).collect())
+        assert got == want
