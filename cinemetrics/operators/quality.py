@@ -85,6 +85,16 @@ def resent_ratings(ratings: DataFrame) -> DataFrame:
     return grouped.where(F.col("copies") >= 2)
 
 
+# Reference SQL (DuckDB, over a ``film_lines`` view) for line versions; used to
+# test :func:`line_versions`.  It compares the texts themselves.
+LINE_VERSIONS_SQL = """
+SELECT src_file, line_no, count(*) AS deliveries, count(DISTINCT line) AS versions
+FROM film_lines
+GROUP BY src_file, line_no
+HAVING count(DISTINCT line) >= 2
+"""
+
+
 def line_versions(lines: DataFrame) -> DataFrame:
     """Line slots (src_file, line_no) whose text differs between deliveries.
 

@@ -57,3 +57,14 @@ def test_line_versions(spark, odd_dir):
     expected = {k: (sum(c.values()), len(c)) for k, c in slots.items() if len(c) >= 2}
     got = {(r.src_file, r.line_no): (r.deliveries, r.versions) for r in quality.line_versions(lines).collect()}
     assert got == expected
+
+
+def test_line_versions_against_reference_sql(spark, data_root):
+    import duckdb
+
+    for which in ("odd", "sf0.01"):
+        con = duckdb.connect()
+        con.execute(f"CREATE VIEW film_lines AS SELECT * FROM read_parquet('{data_root}/{which}/film_lines.parquet')")
+        want = Counter(tuple(r) for r in con.execute(quality.LINE_VERSIONS_SQL).fetchall())
+        got = Counter(tuple(r) for r in quality.line_versions(tables.read_film_lines(spark, f"{data_root}/{which}")).collect())
+        assert got == want
