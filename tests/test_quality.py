@@ -68,3 +68,30 @@ def test_line_versions_against_reference_sql(spark, data_root):
         want = Counter(tuple(r) for r in con.execute(quality.LINE_VERSIONS_SQL).fetchall())
         got = Counter(tuple(r) for r in quality.line_versions(tables.read_film_lines(spark, f"{data_root}/{which}")).collect())
         assert got == want
+
+
+def test_arrival_delays_match_brute_force(spark, odd_dir):
+    import datetime
+    import re
+
+    decoded = ratings.decode_ratings(tables.read_rating_lines(spark, odd_dir))
+    rows = decoded.where("status = 'valid'").select("loaded_at", "timeStamp").collect()
+    expected = defaultdict(lambda: [0, 0, 0, 0, None])
+    for r in rows:
+        # The test session runs in UTC, so collected times are naive UTC.
+        epoch = int((r.loaded_at - datetime.datetime(1970, 1, 1)).total_seconds() // 1)
+        hour = epoch // 3600 * 3600
+        e = expected[hour]
+        e[0] += 1
+        stamp = int(r.timeStamp) if re.fullmatch(r"[+-]?[0-9]{1,18}", r.timeStamp) else None
+        if stamp is None:
+            e[1] += 1
+            continue
+        delay = epoch - stamp
+        e[2] += delay > 3600
+        e[3] += delay > 86400
+        e[4] = delay if e[4] is None else max(e[4], delay)
+    got = {}
+    for r in quality.arrival_delays(decoded).selectExpr("unix_seconds(hour_start) AS h", "*").collect():
+        got[r.h] = [r.valid, r.unparsed, r.late_1h, r.late_1d, r.max_delay_seconds]
+    assert got == {k: v for k, v in expected.items()}
