@@ -44,16 +44,3 @@ def odd_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def small_dir(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
-
-
-def lines_df(spark, lines, src_file="f1.jsonl"):
-    """A landed-lines table built from literal text lines."""
-    import datetime
-
-    rows = [
-        (i + 1, src_file, i + 1, datetime.datetime(2025, 1, 1, 0, 0, i % 60), line)
-        for i, line in enumerate(lines)
-    ]
-    return spark.createDataFrame(
-        rows, "line_id BIGINT, src_file STRING, line_no INT, loaded_at TIMESTAMP, line STRING"
-    )

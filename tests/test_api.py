@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import lines_df
+from landed import lines_df
 from test_reports import GOLDEN, GOLDEN_LINES
 
 from cinemetrics import api

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import lines_df
+from landed import lines_df
 
 import json_oracle as O
 from cinemetrics.schema import CATALOG_FIELDS

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from conftest import lines_df
+from landed import lines_df
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
