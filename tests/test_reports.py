@@ -170,3 +170,12 @@ def test_distinct_line_reports_match_brute_force(spark, data_root):
     got = _as_dict(catalog_jobs.tagged_reports_distinct(spark, d))
     for r in schema.CATALOG_REPORTS:
         assert got.get(r, {}) == expected[r], r
+
+
+def test_approx_distinct_labels_within_bound(table_case):
+    records, vocab, expected, _ = table_case
+    rows = reports.contributions(records, list(schema.CATALOG_REPORTS), vocab)
+    got = {r.report: r.labels for r in reports.approx_distinct_labels(rows).collect()}
+    exact = {r: len(expected[r]) for r in schema.CATALOG_REPORTS if expected[r]}
+    assert set(got) == set(exact)
+    assert all(abs(got[r] - n) <= 0.02 * n for r, n in exact.items())
