@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from landed import lines_df
 
@@ -179,3 +181,17 @@ def test_approx_distinct_labels_within_bound(table_case):
     exact = {r: len(expected[r]) for r in schema.CATALOG_REPORTS if expected[r]}
     assert set(got) == set(exact)
     assert all(abs(got[r] - n) <= 0.02 * n for r, n in exact.items())
+
+
+def test_credit_and_genre_rows_exact(table_case):
+    records, vocab, _, _ = table_case
+    want_credits, want_genres = Counter(), Counter()
+    for r in records.collect():
+        for role, col in (("star", r.stars), ("director", r.director)):
+            for i, name in enumerate(brute.tokens(col)):
+                want_credits[(r.line_id, role, i + 1, name)] += 1
+        for i, tag in enumerate(brute.tokens(r.tags)):
+            if tag in vocab.genres:
+                want_genres[(r.line_id, i + 1, tag)] += 1
+    assert Counter(tuple(x) for x in films.film_credits(records).collect()) == want_credits
+    assert Counter(tuple(x) for x in films.film_genres(records, vocab).collect()) == want_genres
