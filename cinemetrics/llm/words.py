@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Space, tab, newline, vertical tab, form feed and carriage return end a word.
 SEPARATORS = b" \t\n\x0b\x0c\r"
@@ -18,12 +19,12 @@ HASHED_AT_ONCE = 1 << 20
 IN_WORD = ~np.isin(np.arange(256), list(SEPARATORS))
 #: Bytes of a-z and of all characters beyond ASCII.
 IN_LETTERS = np.array([97 <= b <= 122 or b >= 128 for b in range(256)])
-_LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
+LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], np.uint8)
 
 
 def slices(batch: pa.RecordBatch, column: str, most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts hold about ``most_bytes``; a longer text is a slice alone."""
-    sizes = pa.compute.fill_null(pa.compute.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     total, start = np.cumsum(sizes), 0
     while start < len(sizes):
         before = total[start - 1] if start else 0
@@ -99,7 +100,7 @@ def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Row and hash of every word of a text column, with A-Z in lower case."""
     data, offsets = text_bytes(column)
     starts, ends, rows = word_spans(data, offsets)
-    return rows, span_hashes(_LOWER[data], starts, ends)
+    return rows, span_hashes(LOWER[data], starts, ends)
 
 
 def window_hashes(rows: np.ndarray, hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
