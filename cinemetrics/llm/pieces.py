@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -27,7 +28,7 @@ from cinemetrics.llm.tables import read_documents
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Units kept by each Python worker; the memo is emptied when it is full.
-MEMO_UNITS = 300_000
+MEMO_UNITS = 700_000
 #: Pairs of pieces whose test result each worker keeps.
 MEMO_PAIRS = 800_000
 
@@ -61,6 +62,8 @@ def read_vocabulary(path: str) -> Vocabulary:
         raise ValueError(f"{path}: not a BPE model with byte fallback")
     if norm.precompiled_charsmap or norm.remove_extra_whitespaces or not norm.add_dummy_prefix:
         raise ValueError(f"{path}: text normalisation is not supported")
+    if len(model.pieces) > 1 << 16:
+        raise ValueError(f"{path}: more pieces than pair tests can number")
     if any(p.type not in kinds for p in model.pieces):
         raise ValueError(f"{path}: user-defined and unused pieces are not supported")
     return Vocabulary(
@@ -113,40 +116,46 @@ class UnitMemo(dict):
             k = min(joins)[1]
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
 
-    def stays_apart(self, left: int, right: int) -> bool:
-        key = left << 32 | right
-        known = self.apart.get(key)
-        if known is None:
-            if len(self.apart) >= MEMO_PAIRS:
-                self.apart.clear()
-            a, b = self.pieces[left], self.pieces[right]
-            known = self.apart[key] = self.merged(a + b) == [a, b]
-        return known
+    def stays_apart(self, pair: int) -> bool:
+        """Whether two pieces side by side are what merging their joined text gives."""
+        if len(self.apart) >= MEMO_PAIRS:
+            self.apart.clear()
+        left, right = self.pieces[pair >> 16], self.pieces[pair & 0xFFFF]
+        fits = self.apart[pair] = self.merged(left + right) == [left, right]
+        return fits
 
     def __missing__(self, unit: str) -> bytes:
-        last: list[tuple[int, int]] = [(0, -1)] * (len(unit) + 1)  # of each prefix: length and id of its last piece
+        size = len(unit)
+        last, lengths = [-1] * (size + 1), [0] * (size + 1)  # id and length of the last piece of each prefix
+        apart = self.apart
         for at, (length, piece) in self.matches.iter(unit):
             end = at + 1
-            if last[end][0]:
+            if lengths[end]:
                 continue
             before = end - length
-            left = last[before][1]
-            if left < 0 and (before == 0 or not last[before][0] and unit[before - 1] not in self.ids):
-                last[end] = length, piece
-            elif left >= 0 and (self.apart.get(left << 32 | piece) or self.stays_apart(left, piece)):
-                last[end] = length, piece
+            left = last[before]
+            if left >= 0:
+                pair = left << 16 | piece
+                fits = apart.get(pair)
+                if fits is None:
+                    fits = self.stays_apart(pair)
+            else:  # the start, or after a character that no piece has
+                fits = not before or unit[before - 1] not in self.ids
+            if fits:
+                last[end], lengths[end] = piece, length
         ids, end = [], len(unit)
         while end:
-            length, piece = last[end]
+            length = lengths[end]
             if length:
-                ids.append(piece)
+                ids.append(last[end])
                 end -= length
             else:  # a character without a piece becomes its bytes
                 ids.extend(self.bytes[b] for b in reversed(unit[end - 1].encode()))
                 end -= 1
         if len(self) >= MEMO_UNITS:
             self.clear()
-        found = np.array(ids[::-1], "<u4").tobytes()
+        ids.reverse()
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(unit) <= 64:
             self[unit] = found
         return found
