@@ -21,7 +21,7 @@ from cinemetrics.llm.samples import fold, labelled_sample
 from cinemetrics.llm.tables import read_documents, read_table
 
 #: Labelled documents of each label that the model is fitted on.
-SAMPLE = 3000
+SAMPLE = 2000
 #: Bytes of the word starts that count as stems.
 STEMS = (4, 5, 6, 7)
 #: Standard errors by which a term's share of documents must differ between the labels.
@@ -75,7 +75,12 @@ def logits(rows: np.ndarray, places: np.ndarray, count: int, model: Model) -> tu
 
 def fit(texts: list[str], labels: np.ndarray, share: float) -> Model:
     """Fit on texts and 0/1 labels; ``share`` is how often label 1 occurs outside the sample."""
-    rows, hashes = term_sets(pa.array(texts, pa.large_string()))
+    found, before = [], 0
+    for part in words.slices(pa.record_batch({"text": pa.array(texts, pa.large_string())}), "text", 1 << 20):
+        rows, hashes = term_sets(part.column("text"))
+        found.append((rows + before, hashes))
+        before += len(part)
+    rows, hashes = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 2
     terms, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     ones, all_ones = np.bincount(places, labels[rows], len(terms)), max(labels.sum(), 1)
     zeros, all_zeros = counts - ones, max((1 - labels).sum(), 1)
