@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinemetrics.llm import languages, mixing, pieces, toxicity
+from cinemetrics.llm import languages, mixing, pieces, shingles, toxicity
 from cinemetrics.llm.tables import read_documents, read_table, shared_folder
 
 #: A text is kept when one language holds at least this part of its words.
@@ -29,6 +29,12 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return docs.where(toxicity.toxicity(F.col("text"), model) < 0.5)
 
 
+def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keep the document with the smallest id of each group of near copies."""
+    groups = shingles.near_copies(docs)
+    return docs.join(groups.where("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as the target weights of the sources ask for."""
     return mixing.mixed_documents(docs)
@@ -42,6 +48,7 @@ def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("languages", in_one_language),
     ("toxicity", not_toxic),
+    ("near copies", without_near_copies),
     ("mixing", mixed),
     ("encoding", encoded),
 ]
@@ -51,6 +58,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over ``documents``; each writes a table in the shared folder that the next one reads."""
     docs, folder = read_documents(spark, sf_dir), f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name.replace(' ', '-')}")
+        docs = spark.read.parquet(f"{folder}/{name.replace(' ', '-')}")
     return docs
