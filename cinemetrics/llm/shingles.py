@@ -32,7 +32,7 @@ LEAST = 80
 #: Bytes of text whose columns make one block.
 BLOCK_BYTES = 8 << 20
 #: Rounds in which each row meets one partner before the rest are counted.
-ROUNDS = 2
+ROUNDS = 4
 
 SIZES = "size long, low long, high long"
 
@@ -165,7 +165,7 @@ def grouped(sets: DataFrame) -> DataFrame:
             "component_id", F.coalesce("component_id", "doc_id")
         )
         if step < ROUNDS:
-            mark = F.struct(F.xxhash64("component_id", F.lit(step)).alias("h"), F.col("doc_id").alias("b"), "size", "component_id")
+            mark = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("h"), F.col("doc_id").alias("b"), "size", "component_id")
             heads = named.groupBy("column").agg(F.min(mark).alias("head"))
             met = named.join(heads, "column").where(
                 (F.col("component_id") != F.col("head.component_id")) & near_enough(F.col("size"), F.col("head.size"))
