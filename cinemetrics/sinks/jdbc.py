@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 from cinemetrics import schema
 from cinemetrics.session import materialize
 
-REPORT_COLUMN_TYPES = "name VARCHAR(255), cnt BIGINT"
-NUMBERED_COLUMN_TYPES = "name VARCHAR(255), count BIGINT, index INT"
-
 
 def write_report_jdbc(
     report: DataFrame,
@@ -40,7 +37,6 @@ def write_report_jdbc(
         .option("batchsize", str(batch_size))
         .option("numPartitions", str(num_partitions))
         .option("truncate", "true")
-        .option("createTableColumnTypes", REPORT_COLUMN_TYPES)
         .options(**dict(properties or {}))
         .mode(mode)
         .save()
@@ -79,7 +75,6 @@ def write_numbered_jdbc(
         .write.format("jdbc")
         .option("url", url)
         .option("dbtable", table)
-        .option("createTableColumnTypes", NUMBERED_COLUMN_TYPES)
         .options(**dict(properties or {}))
         .mode("append")
         .save()

@@ -1,17 +1,16 @@
-"""A folder of destination tables, one Parquet table per report.
-
-``<root>/report=<name>/`` holds the ``(name, cnt)`` rows of one report.  All
-reports are written by one job partitioned on ``report``, so one read and one
-aggregation of the catalog feed every table.  Append adds files; overwrite
-uses dynamic partition overwrite, so only the tables present in the new
-result are replaced and the others stay as published.  Spark's file commit
-protocol publishes a job's files only when the whole job commits, so a job
-that stops half way leaves no partial rows, and rerunning an overwrite gives
-exactly one copy.
+"""A folder of destination tables, kept as batches that are only ever added.
+
+Each run writes one batch, ``<root>/batch=<number>/report=<name>/``, with the
+``(name, cnt)`` rows of its reports.  A batch that replaces a report holds one
+more row for it, marked ``resets``: earlier batches of that report no longer
+count, whether the new run has rows for it or not.  Nothing is deleted, and
+Spark publishes a batch only when its whole job commits, so readers see the
+earlier rows until then and a run that stops part way changes nothing.
 """
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,8 @@ from pyspark.sql import functions as F
 
 from cinemetrics import schema
 
+STORED = "name STRING, cnt BIGINT, resets BOOLEAN, batch BIGINT, report STRING"
+
 
 def publish_reports(
     tagged: DataFrame,
@@ -26,43 +27,40 @@ def publish_reports(
     reports: Iterable[str] | None = None,
     mode: str = "append",
 ) -> None:
-    """Write the chosen reports of a tagged result, each to its own table under ``root``."""
+    """Write the chosen reports of a tagged result; ``overwrite`` replaces each of them.
+
+    Without a choice, all reports that the result has rows for are written.
+    """
     if mode not in ("append", "overwrite"):
         raise ValueError("mode must be 'append' or 'overwrite'")
     chosen = list(reports) if reports is not None else list(schema.CATALOG_REPORTS)
-    rows = tagged.where(F.col("report").isin(*chosen)).select("report", "name", "cnt")
+    rows = tagged.where(F.col("report").isin(*chosen)).select(
+        "report", "name", "cnt", F.lit(False).alias("resets")
+    )
+    if mode == "overwrite":
+        if reports is None:
+            replaced = rows.select("report").distinct()
+        else:
+            replaced = tagged.sparkSession.createDataFrame([(report,) for report in chosen], "report STRING")
+        rows = rows.union(
+            replaced.selectExpr("report", "CAST(NULL AS STRING)", "CAST(NULL AS BIGINT)", "true")
+        )
     # The rows arrive hash-partitioned on (report, name) by the aggregation, so
     # every task writes a slice of each report and no extra shuffle is needed.
-    (
-        rows.write.partitionBy("report")
-        .option("partitionOverwriteMode", "dynamic")
-        .mode(mode)
-        .parquet(root)
-    )
+    rows.write.partitionBy("report").parquet(f"{root.rstrip('/')}/batch={time.time_ns()}")
 
 
 def republish_all(tagged: DataFrame, root: str) -> None:
-    """Replace the whole destination with the tagged result; safe to rerun after a stop.
-
-    A static overwrite clears every table, including one the new result has
-    no rows for, and the commit protocol publishes the new files only when
-    the job commits.  A run that stops part way is redone by running again,
-    which ends with exactly one copy of each row.
-    """
-    (
-        tagged.select("report", "name", "cnt")
-        .write.partitionBy("report")
-        .option("partitionOverwriteMode", "static")
-        .mode("overwrite")
-        .parquet(root)
-    )
+    """Replace every report of the destination with the tagged result; safe to rerun after a stop."""
+    publish_reports(tagged, root, reports=sorted(schema.ALL_REPORTS), mode="overwrite")
 
 
 def read_destination(spark: SparkSession, root: str) -> DataFrame:
-    """All destination rows as ``(report, name, cnt)``."""
-    return spark.read.schema(
-        "name STRING, cnt BIGINT, report STRING"
-    ).parquet(root).select("report", "name", "cnt")
+    """All destination rows that count as ``(report, name, cnt)``."""
+    stored = spark.read.schema(STORED).parquet(root)
+    since = stored.where("resets").groupBy("report").agg(F.max("batch").alias("since"))
+    current = stored.join(since, "report", "left").where(F.col("since").isNull() | (F.col("batch") >= F.col("since")))
+    return current.where(~F.col("resets")).select("report", "name", "cnt")
 
 
 def seed_destination(rows: DataFrame, root: str) -> None:
