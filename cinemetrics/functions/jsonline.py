@@ -34,6 +34,8 @@ JSON_OPTIONS = {
 # A JSON string literal, written with possessive quantifiers so that very long
 # values cannot overflow the regex engine's stack.
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# Nested values are cleared from the inside out, this many levels deep.
+NESTED_LEVELS = 6
 JSON_BLANK = r"^[ \t\r\n]*\z"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -135,39 +137,44 @@ def kind_sql(type_col: str) -> str:
     )
 
 
-def number_literal_sql(line: str, field: str, last: bool = False) -> str:
-    """SQL for the literal text of a bare number given to ``field`` in the raw line.
+def top_level_sql(line: str) -> str:
+    """SQL for the line without text values and nested values, so that only its own fields are left.
 
-    The first occurrence of the key, or with ``last`` the last one.
+    Names stay: they are the strings that a colon follows.
     """
-    lead = "^(?s:.*)" if last else ""
+    named = STRING_LITERAL + r"[ \t\r\n]*:"
+    text = f"regexp_replace({line}, {sql_str('(' + named + ')|' + STRING_LITERAL)}, '$1')"
+    nested = r"(?<=[:,\[][ \t\r\n]{0,99})(?:\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\])"
+    for _ in range(NESTED_LEVELS):
+        text = f"regexp_replace({text}, {sql_str(nested)}, '')"
+    return text
+
+
+def number_literal_sql(line: str, field: str) -> str:
+    """SQL for the literal text of the last bare number given to ``field`` at the top level of the line."""
     pattern = (
-        lead
-        + r'(?:^|[{,])[ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
+        r'^(?s:.*)[{,][ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
         + JSON_NUMBER
         + r")[ \t\r\n]*[,}]"
     )
-    return f"regexp_extract({line}, {sql_str(pattern)}, 1)"
+    return f"regexp_extract({top_level_sql(line)}, {sql_str(pattern)}, 1)"
 
 
 def scalar_text(line: str, parsed: str, type_col: str, field: str) -> Column:
     """Text of a scalar value: a string unescaped, a number or boolean as written.
 
     NULL for an absent key, JSON null, an array or an object.  The literal of
-    a bare number is looked up in the line and used only when it has the
-    parsed value; otherwise (the key repeated, or also used inside a nested
-    value) the parsed number's own text is used.
+    a bare number is looked up among the line's own fields and used only when
+    it has the parsed value; otherwise the parsed number's own text is used.
     """
     v = f"{parsed}.`{field}`"
-    first = number_literal_sql(line, field)
-    last = number_literal_sql(line, field, last=True)
+    literal = number_literal_sql(line, field)
     return F.expr(
         f"CASE WHEN {type_col} IN ('STRING', 'BOOLEAN') THEN CAST({v} AS STRING)"
         f" WHEN {type_col} = 'VOID' OR startswith({type_col}, 'ARRAY')"
         f"   OR startswith({type_col}, 'OBJECT') THEN NULL"
         f" WHEN {type_col} IS NULL THEN NULL"
-        f" WHEN try_cast({first} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {first}"
-        f" WHEN try_cast({last} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {last}"
+        f" WHEN try_cast({literal} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {literal}"
         f" ELSE CAST({v} AS STRING) END"
     )
 

@@ -15,16 +15,16 @@ def arrival_delays(decoded_ratings: DataFrame) -> DataFrame:
     """Per UTC hour of arrival: valid ratings and how late they landed after their time stamp.
 
     The delay is ``loaded_at`` minus ``timeStamp`` (epoch seconds); ratings
-    whose time stamp is not a whole number of seconds count as ``unparsed``.
+    whose time stamp is not a whole number of seconds, or gives no 64-bit delay, count as ``unparsed``.
     Columns: hour_start, valid, unparsed, late_1h, late_1d, max_delay_seconds.
     """
     valid = decoded_ratings.where(F.col("status") == "valid")
     stamp = F.expr("try_cast(timeStamp AS BIGINT)")
-    delay = F.unix_seconds("loaded_at") - stamp
+    delay = F.try_subtract(F.unix_seconds("loaded_at"), stamp)
     hour = F.expr("timestamp_seconds(floor(unix_seconds(loaded_at) / 3600) * 3600)")
     return valid.groupBy(hour.alias("hour_start")).agg(
         F.count(F.lit(1)).alias("valid"),
-        F.count(F.when(stamp.isNull(), 1)).alias("unparsed"),
+        F.count(F.when(delay.isNull(), 1)).alias("unparsed"),
         F.count(F.when(delay > 3600, 1)).alias("late_1h"),
         F.count(F.when(delay > 86400, 1)).alias("late_1d"),
         F.max(delay).alias("max_delay_seconds"),

@@ -61,7 +61,7 @@ def top_ratings_per_user(ratings: DataFrame, n: int = 5) -> DataFrame:
 
 def distinct_rating_records(ratings: DataFrame) -> DataFrame:
     """Ratings with rows stored twice (same ``line_id``) kept once."""
-    return ratings.dropDuplicates(["line_id"])
+    return ratings.distinct()
 
 
 def frequent_raters(ratings: DataFrame, n: int = 5) -> DataFrame:
@@ -87,5 +87,5 @@ def approx_distinct_raters(ratings: DataFrame, lg_k: int = 16) -> DataFrame:
     """
     return ratings.agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("uid", lg_k)).cast("double").alias("raters"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("movie", lg_k)).cast("double").alias("movies"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "movie"), lg_k)).cast("double").alias("movies"),
     )

@@ -115,8 +115,9 @@ def approx_distinct_labels(rows: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated number of distinct labels per report, from contribution rows.
 
     One mergeable HyperLogLog sketch per report and task crosses the shuffle,
-    however many rows a label has.
+    however many rows a label has.  Sketches skip empty text, so each label gets a
+    character in front.
     """
     return rows.groupBy("report").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("labels")
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "name"), lg_k)).cast("double").alias("labels")
     )

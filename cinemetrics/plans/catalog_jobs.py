@@ -43,8 +43,13 @@ def _modified(spark: SparkSession, path: str) -> int:
     return max([s.getModificationTime() for s in fs.listStatus(hpath)] + [status.getModificationTime()])
 
 
+# The reports whose labels are matched with the vocabulary; the others don't read it.
+_MATCHED = ("release_time", "type", "feature", "release_time_show", "type_show", "feature_show")
+
+
 def _report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return reports.report(complete_catalog(spark, data_dir), vocabulary(spark, data_dir), name)
+    tags = vocabulary(spark, data_dir) if name in _MATCHED else Vocabulary.default()
+    return reports.report(complete_catalog(spark, data_dir), tags, name)
 
 
 # The eleven published reports.
@@ -145,7 +150,7 @@ def tagged_reports_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = tables.read_film_lines(spark, data_dir).withColumn("_h", F.sha2("line", 256))
     records = catalog.complete_records(catalog.decode_catalog(lines))
     needed = ["stars", "director", "tags", "play_time", "score", "hot"]
-    distinct = records.select("_h", *needed).dropDuplicates(["_h"])
+    distinct = records.select("_h", *needed).distinct()
     return reports.tagged_reports(distinct, vocabulary(spark, data_dir))
 
 

@@ -103,14 +103,16 @@ def catalog_load_audit(decoded: DataFrame) -> DataFrame:
 def repeated_lines(decoded: DataFrame) -> DataFrame:
     """Accepted line texts that occur in two or more rows, with copies and files.
 
-    Counting first per (text, file) and then per text keeps every group's work
-    bounded: a text repeated in many files never gathers its file names into one
-    list.
+    Rows are counted by a hash of the text, first per file and then over all
+    files, so no group grows with its copies; only repeated texts are fetched.
     """
     accepted = decoded.where(F.col("status").isin(STATUS_INCOMPLETE, STATUS_COMPLETE))
-    per_file = accepted.groupBy("line", "src_file").agg(F.count(F.lit(1)).alias("n"))
-    return (
-        per_file.groupBy("line")
+    hashed = accepted.select(F.sha2("line", 256).alias("hash"), "src_file", "line")
+    per_file = hashed.groupBy("hash", "src_file").agg(F.count(F.lit(1)).alias("n"))
+    repeated = (
+        per_file.groupBy("hash")
         .agg(F.sum("n").alias("copies"), F.count(F.lit(1)).alias("files"))
         .where(F.col("copies") >= 2)
     )
+    texts = hashed.join(repeated, "hash").groupBy("hash", "copies", "files").agg(F.min("line").alias("line"))
+    return texts.select("line", "copies", "files")

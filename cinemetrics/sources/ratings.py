@@ -28,6 +28,7 @@ STATUS_VALID = "valid"
 
 # Text accepted as a number when a rate or uid is given as a JSON string.
 _NUMBER_TEXT = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+_WHOLE_TEXT = r"^[+-]?[0-9]*(?:\.0*)?\z"
 _INT_MIN = -2147483648
 _INT_MAX = 2147483647
 
@@ -64,9 +65,13 @@ def decode_ratings(lines: DataFrame) -> DataFrame:
         jsonline.scalar_text("line", "_j", "_t_timeStamp", "timeStamp").alias("timeStamp"),
         F.expr(_numeric_sql("_j", "_t_rate", "rate", "0.0")).alias("rate"),
         F.expr(_numeric_sql("_j", "_t_uid", "uid", "0")).alias("_uid_d"),
+        F.expr("IF(_t_uid IS NULL OR _t_uid = 'VOID', '0', CAST(_j.uid AS STRING))").alias("_uid_text"),
     )
+    # A double can hide a small fraction, so digits after the point must all be zero
+    # unless an exponent moves the point.
     uid = F.expr(
         f"CASE WHEN _uid_d BETWEEN {_INT_MIN} AND {_INT_MAX} AND _uid_d = floor(_uid_d)"
+        f" AND (_uid_text RLIKE {jsonline.sql_str(_WHOLE_TEXT)} OR _uid_text RLIKE '[eE]')"
         " THEN CAST(_uid_d AS INT) END"
     )
     staged = staged.withColumn("uid", uid).withColumn("_shape", jsonline.single_object_shape("line"))

@@ -8,6 +8,7 @@ as their literal text.
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 WS = " \t\r\n"
 
@@ -235,6 +236,7 @@ def decode_rating_line(line: str):
     uid_d = 0.0 if o.get("uid") is None else _number(o.get("uid"))
     if rate is None or uid_d is None or math.isnan(uid_d):
         return "invalid", None
-    if not (-2147483648 <= uid_d <= 2147483647) or uid_d != math.floor(uid_d):
+    exact = Decimal(0) if o.get("uid") is None else Decimal(_text(o.get("uid")))
+    if not (-2147483648 <= exact <= 2147483647) or exact != exact.to_integral_value():
         return "invalid", None
     return "valid", (_text(movie), rate, _text(ts), int(uid_d))
