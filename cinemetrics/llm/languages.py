@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import words
-from cinemetrics.llm.samples import fold, labelled_sample
+from cinemetrics.llm.samples import fitted_in_task, fold, labelled_sample
 from cinemetrics.llm.tables import read_documents
 
 UNKNOWN = "und"
@@ -183,8 +183,8 @@ def language(text: Column, model: Model) -> Column:
 def fitted(docs: DataFrame, per_language: int = SAMPLE) -> Model:
     """Fit on the labelled documents outside fold 0 of 5; at most ``per_language`` of each language."""
     labels = docs.where((fold("doc_id", 5) != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sample = labelled_sample(labels, docs, "lang", per_language).dropna().sort("lang", "doc_id", "text").toPandas()
-    return fit(sample["text"].tolist(), sample["lang"].tolist())
+    sample = labelled_sample(labels, docs, "lang", per_language).dropna()
+    return fitted_in_task(sample, ["lang", "doc_id", "text"], lambda rows: fit(rows["text"].tolist(), rows["lang"].tolist()))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import pickle
+from collections.abc import Callable, Iterator
+from typing import TypeVar
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+Model = TypeVar("Model")
+
 
 def fold(doc_id: str | Column, folds: int) -> Column:
     """A stable fold number of each document, from its id."""
@@ -22,3 +29,19 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, label: str, per_label: i
     order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = labels.select("doc_id", label).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
     return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("rank")), "doc_id").select("doc_id", "text", label)
+
+
+def fitted_in_task(sample: DataFrame, order: list[str], fit: Callable[[pd.DataFrame], Model]) -> Model:
+    """The model that ``fit`` makes of a bounded sample, sorted by ``order``.
+
+    One Spark task does the work, so that Spark's driver holds neither the texts nor what fitting needs
+    beside them; only the model comes back.
+    """
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = [frame for frame in frames if len(frame)]
+        if rows:
+            yield pd.DataFrame({"model": [pickle.dumps(fit(pd.concat(rows)))]})
+
+    made = sample.repartition(1).sortWithinPartitions(*order).mapInPandas(run, "model binary").collect()
+    return pickle.loads(made[0][0]) if made else fit(pd.DataFrame(columns=sample.columns))

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import words
-from cinemetrics.llm.samples import fold, labelled_sample
+from cinemetrics.llm.samples import fitted_in_task, fold, labelled_sample
 from cinemetrics.llm.tables import read_documents, read_table
 
 #: Labelled documents of each label that the model is fitted on.
@@ -133,8 +133,9 @@ def fitted(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE) -> Model
     known = labels.where((fold("doc_id", 5) != 0) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
     share = known.agg(F.avg("toxic")).first()[0]
     sample = labelled_sample(known, docs, "toxic", per_label).dropna().dropDuplicates(["text"])
-    rows = sample.sort("doc_id", "text").toPandas()
-    return fit(rows["text"].tolist(), rows["toxic"].to_numpy(float), share or 0.0)
+    return fitted_in_task(
+        sample, ["doc_id", "text"], lambda rows: fit(rows["text"].tolist(), rows["toxic"].to_numpy(float), share or 0.0)
+    )
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
