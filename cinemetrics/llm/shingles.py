@@ -161,7 +161,7 @@ def grouped(sets: DataFrame) -> DataFrame:
     links = spark.createDataFrame([], "a long, b long")
     groups = spark.createDataFrame([], "id long, component_id long")
     for step in range(ROUNDS + 1):
-        named = rare.join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn(
+        named = rare.join(groups.withColumnRenamed("id", "doc_id").hint("merge"), "doc_id", "left").withColumn(
             "component_id", F.coalesce("component_id", "doc_id")
         )
         if step < ROUNDS:
@@ -179,7 +179,8 @@ def grouped(sets: DataFrame) -> DataFrame:
                 (F.col("doc_id") < F.col("b")) & (F.col("component_id") != F.col("c")) & near_enough(F.col("size"), F.col("s"))
             ).select(F.col("doc_id").alias("a"), "b").distinct()
         links = cut(links.union(linked(pairs, sets)))
-        groups = components(links)
+        # Until the last partners are counted, one pass is enough to tell most linked rows.
+        groups = components(links, groups, passes=1 if step < ROUNDS - 1 else None)
     return groups
 
 
