@@ -28,9 +28,9 @@ from cinemetrics.llm.tables import read_documents
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 #: Units kept by each Python worker; the memo is emptied when it is full.
-MEMO_UNITS = 700_000
+MEMO_UNITS = 200_000
 #: Pairs of pieces whose test result each worker keeps.
-MEMO_PAIRS = 800_000
+MEMO_PAIRS = 200_000
 
 
 @dataclass(frozen=True)
