@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.operators import quality
+from cinemetrics.operators import quality, raters
 from cinemetrics.operators import ratings as ops
 from cinemetrics.sources import ratings, tables
 
@@ -86,3 +86,18 @@ def rating_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ratings resent as new lines (same uid, movie and time stamp)."""
     return quality.resent_ratings(rating_records(spark, data_dir))
+
+
+def rating_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user, the sittings in which they rate, more than an hour apart."""
+    return raters.user_sessions(rating_records(spark, data_dir))
+
+
+def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who began rating in a month, how many rate in each later month."""
+    return raters.retention(rating_records(spark, data_dir))
+
+
+def movie_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per movie, its raters and the mean of their current ratings."""
+    return raters.movie_mean_rates(raters.current_ratings(decoded_ratings(spark, data_dir)))
