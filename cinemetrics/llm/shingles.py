@@ -9,7 +9,7 @@ reach the similarity, and size bounds find them:
    once from every slice of rows, so a common n-gram costs no more than a rare one.
 2. Of the rows that are left, one for each different set, a partner must share one of the rarest
    columns that exceed the misses which the bound allows.
-3. Overlaps are counted for these candidates.  Each row first meets one partner that stands for many
+3. Overlaps are counted for these candidates.  Each row first meets a few partners that stand for many
    of its columns; rows already linked to the same group need no further count.
 """
 
@@ -31,8 +31,10 @@ WIDTH = 5
 LEAST = 80
 #: Bytes of text whose columns make one block.
 BLOCK_BYTES = 8 << 20
-#: Rounds in which each row meets one partner before the rest are counted.
-ROUNDS = 4
+#: Rounds in which rows meet a few partners before the rest are counted.
+ROUNDS = 2
+#: Partners that a row meets in one round at most.
+PARTNERS = 3
 
 SIZES = "size long, low long, high long"
 
@@ -165,12 +167,17 @@ def grouped(sets: DataFrame) -> DataFrame:
             "component_id", F.coalesce("component_id", "doc_id")
         )
         if step < ROUNDS:
-            mark = F.struct(F.xxhash64("doc_id", F.lit(step)).alias("h"), F.col("doc_id").alias("b"), "size", "component_id")
-            heads = named.groupBy("column").agg(F.min(mark).alias("head"))
-            met = named.join(heads, "column").where(
+            marks = [
+                F.min(F.struct(F.xxhash64("doc_id", F.lit(step * PARTNERS + i)), F.col("doc_id").alias("b"), "size", "component_id"))
+                for i in range(PARTNERS)
+            ]
+            heads = named.groupBy("column").agg(F.array(*marks).alias("heads"))
+            met = named.join(heads, "column").select("doc_id", "size", "component_id", F.posexplode("heads").alias("turn", "head"))
+            apart = met.where(
                 (F.col("component_id") != F.col("head.component_id")) & near_enough(F.col("size"), F.col("head.size"))
             )
-            pairs = met.groupBy(F.col("doc_id").alias("a"), "head.b").count().groupBy("a").agg(F.max_by("b", "count").alias("b"))
+            often = apart.groupBy(F.col("doc_id").alias("a"), "turn", "head.b").count()
+            pairs = often.groupBy("a", "turn").agg(F.max_by("b", "count").alias("b")).select("a", "b").distinct()
         else:
             other = named.select("column", F.col("doc_id").alias("b"), F.col("size").alias("s"), F.col("component_id").alias("c"))
             mixed = named.groupBy("column").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x <> y")
