@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,21 +26,13 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "cinem
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for materialized intermediates and checkpoints.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh temporary folder of its own, because a
-    machine-local folder is not visible to other executors.
+    It is the session's checkpoint folder, or else ``spark.checkpoint.dir``.  Without either it lies in the
+    warehouse, which executors share too; a machine-local temporary folder is never used.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="cinemetrics-"))
+    if not sc.getCheckpointDir():
+        default = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/cinemetrics-work"
+        sc.setCheckpointDir(sc.getConf().get("spark.checkpoint.dir", default))
     return sc.getCheckpointDir()
 
 

@@ -55,6 +55,15 @@ def republish_all(tagged: DataFrame, root: str) -> None:
     publish_reports(tagged, root, reports=sorted(schema.ALL_REPORTS), mode="overwrite")
 
 
+def drop_repeats(spark: SparkSession, root: str) -> None:
+    """Leave one copy of each ``(report, name, cnt)`` row that the destination repeats.
+
+    Repeats come from inserts that were retried.  The result is a new batch that replaces the earlier
+    ones, so a run that stops part way changes nothing.
+    """
+    publish_reports(read_destination(spark, root).distinct(), root, reports=sorted(schema.ALL_REPORTS), mode="overwrite")
+
+
 def read_destination(spark: SparkSession, root: str) -> DataFrame:
     """All destination rows that count as ``(report, name, cnt)``."""
     stored = spark.read.schema(STORED).parquet(root)

@@ -73,6 +73,25 @@ def test_republish_after_interrupted_attempt(spark, tmp_path):
     assert got == sorted(tuple(r) for r in fresh.collect())
 
 
+def test_repeats_are_replaced_by_one_copy(spark, tmp_path, monkeypatch):
+    root = str(tmp_path / "dest3")
+    once = _report(spark).selectExpr("'actor' AS report", "name", "cnt")
+    for _ in range(2):
+        dest.publish_reports(once, root)
+    repeated = sorted(tuple(r) for r in dest.read_destination(spark, root).collect())
+    read = dest.read_destination
+    with monkeypatch.context() as patched:
+        # A made-up fault part way through the rows.
+        fault = "IF(name = '其它', CAST(raise_error('stopped') AS BIGINT), cnt) AS cnt"
+        patched.setattr(dest, "read_destination", lambda *a: read(*a).selectExpr("report", "name", fault))
+        with pytest.raises(Exception, match="stopped"):
+            dest.drop_repeats(spark, root)
+    assert sorted(tuple(r) for r in read(spark, root).collect()) == repeated
+    for _ in range(2):
+        dest.drop_repeats(spark, root)
+        assert sorted(tuple(r) for r in read(spark, root).collect()) == sorted(tuple(r) for r in once.collect())
+
+
 def test_text_files_decode_like_tables(spark, tmp_path):
     from cinemetrics.operators import ratings as ops
     from cinemetrics.sources import ratings
