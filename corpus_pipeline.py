@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm import languages, mixing, pieces, shingles, toxicity
-from cinemetrics.llm.tables import read_documents, read_table, shared_folder
+from cinemetrics.llm.tables import read_documents, read_table
+from cinemetrics.session import work_dir
 
 #: A text is kept when one language holds at least this part of its words.
 LEAST_SHARE = 0.5
@@ -56,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run all stages over ``documents``; each writes a table in the shared folder that the next one reads."""
-    docs, folder = read_documents(spark, sf_dir), f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    docs, folder = read_documents(spark, sf_dir), f"{work_dir(spark)}/corpus-{uuid.uuid4().hex}"
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name.replace(' ', '-')}")
         docs = spark.read.parquet(f"{folder}/{name.replace(' ', '-')}")
