@@ -1,9 +1,11 @@
-"""Input tables of the text operators, and the shared folder for lineage cuts."""
+"""Input tables of the text operators, and lineage cuts."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinemetrics.session import work_dir
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -14,15 +16,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
 
 
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share: the session's checkpoint folder, or ``spark.checkpoint.dir``."""
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(context.getConf().get("spark.checkpoint.dir"))
-    return context.getCheckpointDir()
-
-
 def cut(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and keep it in the shared folder, where it survives lost executors."""
-    shared_folder(df.sparkSession)
+    work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
