@@ -6,10 +6,21 @@ host and of the domains above it, and those that hold its fetch time count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+#: Scheme, any user part, and the host: an address in brackets, or all up to the port, path, query or fragment.
+HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.\-]*:)?//(?:[^/\\?#]*@)?(\[[^\]/\\?#]*\]|[^/\\?#:\s]*)"
+
+
+def host_of(url: str | Column) -> Column:
+    """Host of a URL in lower case, without a final dot; null where there is none.
+
+    It is read from the text, so that a URL whose path or host breaks the strict rules has one too.
+    """
+    return F.nullif(F.regexp_replace(F.lower(F.regexp_extract(url, HOST, 1)), r"\.$", ""), F.lit(""))
+
 
 def listed_intervals(changes: DataFrame) -> DataFrame:
     """``domain, since, until`` from ``domain, changed_at, listed``; ``until`` is null while it lasts.
@@ -30,8 +41,7 @@ def judged(captures: DataFrame, changes: DataFrame) -> DataFrame:
     of an interval belongs to it and the end doesn't.  A page without a readable host or a time is
     not blocked.  Repeated rows are judged each.
     """
-    host = F.regexp_replace(F.lower(F.try_parse_url("url", F.lit("HOST"))), r"\.$", "")
-    rows = captures.select(F.monotonically_increasing_id().alias("row"), "page_id", host.alias("host"), "fetched_at")
+    rows = captures.select(F.monotonically_increasing_id().alias("row"), "page_id", host_of("url").alias("host"), "fetched_at")
     parts = F.split("host", r"\.")
     above = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda k: F.array_join(F.slice(parts, k, F.size(parts)), "."))
     named = rows.withColumn("domain", F.explode_outer(F.when(F.col("host").isNotNull(), above)))
