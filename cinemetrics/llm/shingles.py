@@ -73,10 +73,12 @@ def shared_columns(docs: DataFrame) -> DataFrame:
     """``doc_id, shared``: for each document, how many of its n-grams another document has too.
 
     Columns are told apart by 32 bits within a block, so a count can be a little high, never low.
+    Of the columns that a slice gives to a block, the first ``common`` occur in several of its rows.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
-    layout = "block long, docs binary, counts binary, prints binary"
+    layout = "block long, common long, docs binary, counts binary, prints binary"
+    types = (pa.int64(), pa.int64(), *[pa.binary()] * 3)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,39 +96,40 @@ def shared_columns(docs: DataFrame) -> DataFrame:
                 edges = np.r_[np.flatnonzero(np.r_[True, block[1:] != block[:-1]]), len(block)] if len(block) else [0]
                 for a, b in zip(edges[:-1], edges[1:], strict=True):
                     own, count = np.unique(single[a:b], return_counts=True)
-                    owner = np.where(own < 0, -1, ids[own])
-                    out.append((int(block[a]), owner.tobytes(), count.astype(np.uint32).tobytes(), prints[a:b].tobytes()))
+                    many = int(count[0]) if own[0] < 0 else 0
+                    out.append((int(block[a]), many, ids[own].tobytes(), count.astype(np.uint32).tobytes(), prints[a:b].tobytes()))
                 some = np.flatnonzero(known)
                 if len(some):
-                    out.append((int(some[0] + ids[0]) % blocks, ids[some].tobytes(), known[some].astype(np.uint32).tobytes(), b""))
+                    out.append(((int(some[0]) + int(ids[0])) % blocks, 0, ids[some].tobytes(), known[some].astype(np.uint32).tobytes(), b""))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out, strict=True), (pa.int64(), *[pa.binary()] * 3), strict=True)]
-                    if out else [pa.array([], t) for t in (pa.int64(), *[pa.binary()] * 3)],
-                    ["block", "docs", "counts", "prints"],
+                    [pa.array(x, t) for x, t in zip(zip(*out, strict=True), types, strict=True)]
+                    if out else [pa.array([], t) for t in types],
+                    ["block", "common", "docs", "counts", "prints"],
                 )
 
     def counted(block: pa.Table) -> pa.Table:
-        owners, prints, found, sums = [], [], [], []
-        for docs_, counts, keys in zip(*(block.column(c).to_pylist() for c in ("docs", "counts", "prints")), strict=True):
+        owners, single, prints, found, sums = [], [], [], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for common, docs_, counts, keys in zip(*(block.column(c).to_pylist() for c in ("common", "docs", "counts", "prints")), strict=True):
             ids, count = np.frombuffer(docs_, np.int64), np.frombuffer(counts, np.uint32)
             if keys:
                 owners.append(np.repeat(ids, count))
                 prints.append(np.frombuffer(keys, np.uint32))
+                single.append(np.arange(len(prints[-1])) >= common)
             else:
                 found.append(ids)
                 sums.append(count)
         if owners:
             owner, key = np.concatenate(owners), np.concatenate(prints)
             order = np.argsort(key, kind="stable")
-            owner, key = owner[order], key[order]
+            owner, key, alone = owner[order], key[order], np.concatenate(single)[order]
             same = key[1:] == key[:-1]
-            owner = owner[(np.r_[same, False] | np.r_[False, same]) & (owner >= 0)]
+            owner = owner[(np.r_[same, False] | np.r_[False, same]) & alone]
             ids, count = np.unique(owner, return_counts=True)
             found.append(ids)
             sums.append(count)
         return pa.table({"doc_id": np.concatenate(found).astype(np.int64), "shared": np.concatenate(sums).astype(np.int64)})
 
-    columns = docs.where("doc_id >= 0").select("doc_id", "text").mapInArrow(dealt, layout)
+    columns = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(dealt, layout)
     counts = columns.groupBy("block").applyInArrow(counted, "doc_id long, shared long")
     return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 

@@ -18,7 +18,8 @@ def lowest(ids, links):
     return found
 
 
-def test_texts(spark):
+@pytest.mark.parametrize("shift", [0, -40, -(2**63)])
+def test_texts(spark, shift):
     rng = random.Random(8)
     base = [f"Word{k}" for k in range(60)]
     rows = [(0, None), (1, ""), (2, " \n "), (3, "one two"), (4, "ONE\ttwo"), (5, "one two three"), (6, "x " * 9000)]
@@ -28,6 +29,7 @@ def test_texts(spark):
             text[rng.randrange(60)] = f"new{k}"
         rows.append((k, " ".join(text)))
     rows += [(k, " ".join(base[:30]) + " " + " ".join(f"own{k}x{i}" for i in range(40))) for k in range(60, 80)]
+    rows = [(k + shift, text) for k, text in rows]
     sets = {}
     for k, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").lower())
