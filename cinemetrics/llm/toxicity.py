@@ -1,9 +1,9 @@
 """Toxicity of whole texts by a factorization machine over hashed terms.
 
-Terms are words and the stems that their inflected forms share (first letters).  Only terms that occur
-clearly more often under one label than under the other take part.  Each has a weight of its own and a short vector; the product of two terms' vectors is the
-weight of the pair.  So an insult next to the mention of a group can count for more than both
-alone, which a sum of weights can't say.
+Terms are words and the stems that their inflected forms share (first letters).  Every term that
+occurs in a few documents of the sample takes part.  Each has a weight of its own and a short vector;
+the product of two terms' vectors is the weight of the pair.  So an insult next to the mention of a
+group can count for more than both alone, which a sum of weights can't say.
 """
 
 from __future__ import annotations
@@ -24,8 +24,12 @@ from cinemetrics.llm.tables import read_documents, read_table
 SAMPLE = 2000
 #: Bytes of the word starts that count as stems.
 STEMS = (4, 5, 6, 7)
-#: Standard errors by which a term's share of documents must differ between the labels.
-CLEARLY = 4.5
+#: Documents of the sample that a term must occur in.
+FEW = 3
+#: A term's evidence is the squared number of standard errors by which its labels differ from the
+#: average.  This much is doubted: a term with no more starts at zero and learns in small steps, so
+#: that noise can't explain the sample, but a pair of such terms can still be learned.
+DOUBT, LEAST_TRUST = 4, 0.05
 FACTORS = 6
 PASSES = 30
 BATCH = 128
@@ -82,16 +86,20 @@ def fit(texts: list[str], labels: np.ndarray, share: float) -> Model:
         before += len(part)
     rows, hashes = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 2
     terms, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
-    ones, all_ones = np.bincount(places, labels[rows], len(terms)), max(labels.sum(), 1)
-    zeros, all_zeros = counts - ones, max((1 - labels).sum(), 1)
-    spread = counts / len(texts) * (1 - counts / len(texts)) * (1 / all_ones + 1 / all_zeros) if len(texts) else counts
-    often = (np.abs(ones / all_ones - zeros / all_zeros) > CLEARLY * np.sqrt(spread)) & (counts > 2)
+    ones = np.bincount(places, labels[rows], len(terms))
+    often = counts >= FEW
     new = np.cumsum(often) - 1
     rows, places, terms = rows[often[places]], new[places[often[places]]], terms[often]
+    ones, counts = ones[often], counts[often]
     rng = np.random.default_rng(0)
     balance, outside = (float(np.log(x / (1 - x))) for x in np.clip([labels.mean() if len(labels) else 0, share], 1e-4, 0.9999))
-    model = Model(terms, np.zeros(len(terms)), rng.normal(0, 0.01, (len(terms), FACTORS)), balance)
-    steps = np.full((len(terms), FACTORS + 1), 1e-6)
+    common = 1 / (1 + np.exp(-balance))
+    evidence = (ones - counts * common) ** 2 / (counts * common * (1 - common))
+    sure = 1 - DOUBT / np.maximum(evidence, DOUBT)
+    odds = np.log((ones + common) / (counts - ones + 1 - common)) - balance
+    trust = np.maximum(sure, LEAST_TRUST)[:, None]
+    model = Model(terms, odds * sure, rng.normal(0, 0.01, (len(terms), FACTORS)), balance)
+    steps = np.full((len(terms), FACTORS + 1), 1.0)
     bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
     for _ in range(PASSES if len(rows) else 0):
         order = rng.permutation(len(texts))
@@ -108,7 +116,7 @@ def fit(texts: list[str], labels: np.ndarray, share: float) -> Model:
             slope = np.stack([np.bincount(back, x, len(used)) for x in pull.T], 1)
             slope -= 0.02 * np.column_stack([model.weights[used], model.factors[used]])
             steps[used] += slope**2
-            change = 0.1 * slope / np.sqrt(steps[used])
+            change = 0.1 * trust[used] * slope / np.sqrt(steps[used])
             model.weights[used] += change[:, 0]
             model.factors[used] += change[:, 1:]
     return Model(terms, model.weights, model.factors, outside)
