@@ -21,7 +21,7 @@ from cinemetrics.llm.samples import fitted_in_task, fold, labelled_sample
 from cinemetrics.llm.tables import read_documents, read_table
 
 #: Labelled documents of each label that the model is fitted on.
-SAMPLE = 2000
+SAMPLE = 3000
 #: Bytes of the word starts that count as stems.
 STEMS = (4, 5, 6, 7)
 #: Documents of the sample that a term must occur in.
