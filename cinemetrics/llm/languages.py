@@ -53,13 +53,14 @@ def featured(column: pa.Array) -> Featured:
     data, offsets = words.text_bytes(pc.utf8_lower(column.cast(pa.large_string())))
     starts, ends, rows = words.word_spans(data, offsets, words.IN_LETTERS)
     lexicon = (words.span_hashes(data, starts, ends) >> np.uint64(48)).astype(np.int64)
-    marked = np.zeros(len(data) + 3, np.uint32)
-    marked[1:-2] = np.where(words.IN_LETTERS[data], data, 0)
-    marked[np.r_[0, offsets[1:-1]]] *= marked[np.r_[0, offsets[1:-1]]] == 0  # a row starts at a mark
+    before = 2 * np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))  # two marks lie between rows, as many as n-grams look ahead
+    marked = np.zeros(len(data) + 2 * len(offsets) + 2, np.uint32)
+    marked[np.arange(len(data)) + before + 1] = np.where(words.IN_LETTERS[data], data, 0)
     two = marked[:-2] << np.uint32(8) | marked[1:-1]
     three = two[:-1] << np.uint32(8) | marked[2:-1]
     four = three << np.uint32(8) | marked[3:]
     inside = np.repeat(starts - np.r_[0, np.cumsum(ends - starts)[:-1]], ends - starts) + np.arange((ends - starts).sum())
+    inside = inside + before[inside]
     grams = np.stack([(g[inside] * np.uint32(0x9E3779B1) >> np.uint32(16)).astype(np.int64) for g in (two[:-1], three, four)])
     return Featured(rows, np.r_[0, np.cumsum(ends - starts)[:-1]].astype(np.int64), grams, lexicon)
 
