@@ -43,10 +43,10 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def summed(
     rows: DataFrame, values: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...], kind: str = "double"
 ) -> np.ndarray:
-    """Sum over all ``rows`` of the array that ``values`` makes of a slice of them.
+    """Sum over all ``rows`` of the array, of one or two dimensions, that ``values`` makes of a slice of them.
 
-    Every task sends one array, entry by entry, and Spark adds the entries up.  Only the sum, whose size
-    does not depend on the rows, reaches Spark's driver.  Sums of kind ``long`` are exact.
+    Every task sends one row for each line of the array, and Spark adds the rows up.  Only the sum, whose
+    size does not depend on the rows, reaches Spark's driver.  Sums of kind ``long`` are exact.
     """
 
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,10 +54,11 @@ def summed(
         for part in slices(batches):
             total = total + values(part)
         if isinstance(total, np.ndarray):
-            yield pa.record_batch({"place": np.arange(total.size), "value": total.ravel()})
+            total = np.atleast_2d(total)
+            yield pa.record_batch({"line": np.arange(len(total)), "entries": lists(total)})
 
-    found = rows.mapInArrow(partial, f"place long, value {kind}").groupBy("place").agg(F.sum("value").alias("value"))
-    total = np.zeros(math.prod(shape), np.int64 if kind == "long" else np.float64)
-    for place, value in found.collect():
-        total[place] = value
+    found = rows.mapInArrow(partial, f"line long, entries array<{kind}>").groupBy("line")
+    total = np.zeros((math.prod(shape[:-1]), shape[-1]), np.int64 if kind == "long" else np.float64)
+    for line, *entries in found.agg(*[F.sum(F.get("entries", F.lit(k))) for k in range(shape[-1])]).collect():
+        total[line] = entries
     return total.reshape(shape)
