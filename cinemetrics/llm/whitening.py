@@ -130,6 +130,8 @@ def whitened(vectors: DataFrame, components: int = COMPONENTS) -> DataFrame:
     covariance = summed(fit, spread, (size, size)) / n
     values, axes = spectrum((covariance + covariance.T) / 2)
     count = min(components, int((values > 1e-12 * max(values[0], 0)).sum()))
+    if not count:
+        return vectors.sparkSession.createDataFrame([], SCHEMA)
     scaled = axes[:, :count] / np.sqrt(values[:count])
 
     def moments(part: pa.RecordBatch) -> np.ndarray:
