@@ -34,8 +34,6 @@ JSON_OPTIONS = {
 # A JSON string literal, written with possessive quantifiers so that very long
 # values cannot overflow the regex engine's stack.
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# Nested values are cleared from the inside out, this many levels deep.
-NESTED_LEVELS = 6
 JSON_BLANK = r"^[ \t\r\n]*\z"
 JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 
@@ -102,13 +100,8 @@ def single_object_shape(line: str = "line") -> Column:
         " acc -> acc.ok)"
     )
     ends = sql_str(r"^[ \t\r\n]*\{(?s:.*)\}[ \t\r\n]*\z")
-    trimmed = f"trim(BOTH ' \\t\\r\\n' FROM {line})"
-    # Fast path: a flat object whose text holds no brackets has exactly one
-    # '{' and one '}', and they open and close the line.
-    flat = (
-        f"length({line}) - length(translate({line}, '{{}}[]', '')) = 2"
-        f" AND startswith({trimmed}, '{{') AND endswith({trimmed}, '}}')"
-    )
+    # Fast path: a flat object whose text holds no brackets opens and closes the line with its only two.
+    flat = f"{line} RLIKE {sql_str(r'^[ \t\r\n]*\{[^{}\[\]]*+\}[ \t\r\n]*\z')}"
     # Otherwise bind the skeleton and the bracket string once each through
     # one-element arrays and scan the depth.
     full = (
@@ -124,58 +117,41 @@ def variant_type(parsed: str, field: str) -> Column:
     return F.expr(f"schema_of_variant({parsed}.`{field}`)")
 
 
-def kind_sql(type_col: str) -> str:
-    """SQL for the JSON kind of a value from its variant type name."""
+def is_number_sql(type_col: str) -> str:
+    """SQL: the value is a bare number."""
     return (
-        f"CASE WHEN {type_col} IS NULL THEN NULL"
-        f" WHEN {type_col} = 'STRING' THEN 'string'"
-        f" WHEN {type_col} = 'VOID' THEN 'null'"
-        f" WHEN {type_col} = 'BOOLEAN' THEN 'boolean'"
-        f" WHEN startswith({type_col}, 'ARRAY') THEN 'array'"
-        f" WHEN startswith({type_col}, 'OBJECT') THEN 'object'"
-        " ELSE 'number' END"
+        f"coalesce(NOT ({type_col} IN ('STRING', 'VOID', 'BOOLEAN')"
+        f" OR startswith({type_col}, 'ARRAY') OR startswith({type_col}, 'OBJECT')), false)"
     )
 
 
-def top_level_sql(line: str) -> str:
-    """SQL for the line without text values and nested values, so that only its own fields are left.
+def written_numbers(line: str, parsed: str, type_cols: dict[str, str]) -> Column:
+    """The fields of ``type_cols`` as text, with every bare number as it is written in the line.
 
-    Names stay: they are the strings that a colon follows.
+    The line is parsed once more with its bare numbers in quotes, which keeps each literal at any depth.
+    Only lines that need it are: a whole number other than 0 is written in one way only, so for lines
+    without other numbers in these fields the result is NULL.
     """
-    named = STRING_LITERAL + r"[ \t\r\n]*:"
-    text = f"regexp_replace({line}, {sql_str('(' + named + ')|' + STRING_LITERAL)}, '$1')"
-    nested = r"(?<=[:,\[][ \t\r\n]{0,99})(?:\{[^{}\[\]]*+\}|\[[^{}\[\]]*+\])"
-    for _ in range(NESTED_LEVELS):
-        text = f"regexp_replace({text}, {sql_str(nested)}, '')"
-    return text
-
-
-def number_literal_sql(line: str, field: str) -> str:
-    """SQL for the literal text of the last bare number given to ``field`` at the top level of the line."""
-    pattern = (
-        r'^(?s:.*)[{,][ \t\r\n]*(?:"' + field + '"|' + field + r")[ \t\r\n]*:[ \t\r\n]*("
-        + JSON_NUMBER
-        + r")[ \t\r\n]*[,}]"
+    unclear = " OR ".join(
+        f"({is_number_sql(t)} AND ({t} <> 'BIGINT' OR {parsed}.`{f}`::STRING = '0'))" for f, t in type_cols.items()
     )
-    return f"regexp_extract({top_level_sql(line)}, {sql_str(pattern)}, 1)"
+    # A mark that no JSON text holds goes around numbers, and twice behind text values, where it is dropped again.
+    mark = "\x01"
+    found = f"({STRING_LITERAL})|(?<=[:,\\[ \\t\\r\\n])({JSON_NUMBER})(?=[ \\t\\r\\n]*+[,\\]}}])"
+    marked = f"regexp_replace({line}, {sql_str(found)}, '$1{mark}$2{mark}')"
+    quoted = f"translate(replace({marked}, '{mark}{mark}', ''), '{mark}', '\"')"
+    return F.when(F.expr(unclear), F.from_json(F.expr(quoted), text_struct_ddl(type_cols), JSON_OPTIONS))
 
 
-def scalar_text(line: str, parsed: str, type_col: str, field: str) -> Column:
+def scalar_text(parsed: str, type_col: str, field: str, written: str) -> Column:
     """Text of a scalar value: a string unescaped, a number or boolean as written.
 
-    NULL for an absent key, JSON null, an array or an object.  The literal of
-    a bare number is looked up among the line's own fields and used only when
-    it has the parsed value; otherwise the parsed number's own text is used.
+    NULL for an absent key, JSON null, an array or an object.  ``written`` holds :func:`written_numbers`.
     """
-    v = f"{parsed}.`{field}`"
-    literal = number_literal_sql(line, field)
+    v = f"CAST({parsed}.`{field}` AS STRING)"
     return F.expr(
-        f"CASE WHEN {type_col} IN ('STRING', 'BOOLEAN') THEN CAST({v} AS STRING)"
-        f" WHEN {type_col} = 'VOID' OR startswith({type_col}, 'ARRAY')"
-        f"   OR startswith({type_col}, 'OBJECT') THEN NULL"
-        f" WHEN {type_col} IS NULL THEN NULL"
-        f" WHEN try_cast({literal} AS DOUBLE) = CAST({v} AS DOUBLE) THEN {literal}"
-        f" ELSE CAST({v} AS STRING) END"
+        f"CASE WHEN {type_col} IN ('STRING', 'BOOLEAN') THEN {v}"
+        f" WHEN {is_number_sql(type_col)} THEN coalesce({written}.`{field}`, {v}) END"
     )
 
 

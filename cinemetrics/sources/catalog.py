@@ -39,11 +39,13 @@ def decode_catalog(lines: DataFrame) -> DataFrame:
     typed = parsed.select(
         *cols, "_j", *[jsonline.variant_type("_j", f).alias(f"_t_{f}") for f in CATALOG_FIELDS]
     )
+    types = {f: f"_t_{f}" for f in CATALOG_FIELDS}
+    typed = typed.withColumn("_written", jsonline.written_numbers("line", "_j", types))
     nested = " OR ".join(jsonline.nested_sql(f"_t_{f}") for f in CATALOG_FIELDS)
     staged = typed.select(
         *cols,
         (jsonline.parsed_ok("_j") & ~F.expr(nested)).alias("_ok"),
-        *[jsonline.scalar_text("line", "_j", f"_t_{f}", f).alias(f) for f in CATALOG_FIELDS],
+        *[jsonline.scalar_text("_j", f"_t_{f}", f, "_written").alias(f) for f in CATALOG_FIELDS],
     )
     present = " AND ".join(f"`{f}` IS NOT NULL" for f in CATALOG_FIELDS)
     status = (

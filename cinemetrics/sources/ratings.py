@@ -58,11 +58,16 @@ def decode_ratings(lines: DataFrame) -> DataFrame:
     typed = parsed.select(
         *cols, "_j", *[jsonline.variant_type("_j", f).alias(f"_t_{f}") for f in RATING_FIELDS]
     )
+    texts = {"movie": "_t_movie", "timeStamp": "_t_timeStamp"}
+    # A nested value with repeated keys does not parse as VARIANT; the line still is an object, an invalid one.
+    as_text = F.when(~jsonline.parsed_ok("_j"), jsonline.parses_as_json_text(F.col("line"), RATING_FIELDS))
+    typed = typed.select("*", jsonline.written_numbers("line", "_j", texts).alias("_written"), as_text.alias("_as_text"))
     staged = typed.select(
         *cols,
         jsonline.parsed_ok("_j").alias("_ok"),
-        jsonline.scalar_text("line", "_j", "_t_movie", "movie").alias("movie"),
-        jsonline.scalar_text("line", "_j", "_t_timeStamp", "timeStamp").alias("timeStamp"),
+        "_as_text",
+        jsonline.scalar_text("_j", "_t_movie", "movie", "_written").alias("movie"),
+        jsonline.scalar_text("_j", "_t_timeStamp", "timeStamp", "_written").alias("timeStamp"),
         F.expr(_numeric_sql("_j", "_t_rate", "rate", "0.0")).alias("rate"),
         F.expr(_numeric_sql("_j", "_t_uid", "uid", "0")).alias("_uid_d"),
         F.expr("IF(_t_uid IS NULL OR _t_uid = 'VOID', '0', CAST(_j.uid AS STRING))").alias("_uid_text"),
@@ -74,25 +79,16 @@ def decode_ratings(lines: DataFrame) -> DataFrame:
         f" AND (_uid_text RLIKE {jsonline.sql_str(_WHOLE_TEXT)} OR _uid_text RLIKE '[eE]')"
         " THEN CAST(_uid_d AS INT) END"
     )
-    staged = staged.withColumn("uid", uid).withColumn("_shape", jsonline.single_object_shape("line"))
+    staged = staged.withColumn("uid", uid)
     valid = F.expr(
-        "movie IS NOT NULL AND timeStamp IS NOT NULL AND rate IS NOT NULL AND uid IS NOT NULL"
+        "_ok AND movie IS NOT NULL AND timeStamp IS NOT NULL AND rate IS NOT NULL AND uid IS NOT NULL"
     )
     status = (
         F.when(jsonline.is_blank("line"), STATUS_BLANK)
-        .when(~(F.col("_ok") & F.col("_shape")), STATUS_UNDECODABLE)
-        .when(~valid, STATUS_INVALID)
-        .otherwise(STATUS_VALID)
+        .when(~(F.col("_ok") | F.col("_as_text")) | ~jsonline.single_object_shape("line"), STATUS_UNDECODABLE)
+        .when(valid, STATUS_VALID)
+        .otherwise(STATUS_INVALID)
     )
-    # A line whose only fault is a nested value with repeated keys parses as
-    # text; such a value cannot be a valid field, so the line is invalid.
-    fallback = jsonline.parses_as_json_text(F.col("line"), RATING_FIELDS)
-    staged = staged.withColumn("_first_status", status)
-    first = F.col("_first_status")
-    status = F.when(
-        (first == STATUS_UNDECODABLE) & ~F.col("_ok") & F.col("_shape"),
-        F.when(fallback, F.lit(STATUS_INVALID)).otherwise(first),
-    ).otherwise(first)
     staged = staged.withColumn("_status", status)
     ok = F.col("_status") == STATUS_VALID
     fields = {c: F.when(ok, F.col(c)) for c in ("movie", "rate", "timeStamp", "uid")}

@@ -75,3 +75,33 @@ def test_a_failed_write_leaves_the_published_rows(spark, tmp_path):
     with pytest.raises(Exception, match="stopped"):
         destination.republish_all(broken, root)
     assert [tuple(r) for r in destination.read_destination(spark, root).collect()] == [("actor", "a", 1)]
+
+
+@pytest.mark.parametrize(
+    "number,extra",
+    [
+        ("9", ',"more":' + '{"a":[' * 40 + '{"score":9.00}' + "]}" * 40),
+        ("9.00", ',"more":' + " " * 150 + '{"score":9}'),
+        ("-0", ',"score2":0'),
+        ("1E+2", ',"text":"\\"score\\":100,"'),
+        ("12345678901234567890.10", ',12:3,a-5:"6"'),
+    ],
+)
+def test_number_text_is_kept_beside_any_other_value(spark, number, extra):
+    fields = ",".join(f'"{f}":"x"' for f in schema.CATALOG_FIELDS if f != "score")
+    for line in ('{"score":' + number + "," + fields + extra + "}", "{score :\t" + number + " ," + fields + extra + "}"):
+        (row,) = catalog.decode_catalog(landed(spark, [line])).collect()
+        assert (row.status, row.score, row.name) == ("complete", number, "x")
+
+
+def test_decoders_run_as_generated_code(spark):
+    """Spark falls back to slower code when what it generates does not compile; here that is an error."""
+    lines = landed(spark, ['{"movie":1.50,"timeStamp":2,"rate":3,"uid":4}'])
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    spark.conf.set("spark.sql.codegen.factoryMode", "CODEGEN_ONLY")
+    try:
+        assert catalog.decode_catalog(lines).first().status == "incomplete"
+        assert ratings.decode_ratings(lines).first().movie == "1.50"
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
+        spark.conf.unset("spark.sql.codegen.factoryMode")
