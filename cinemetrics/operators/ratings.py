@@ -64,18 +64,27 @@ def distinct_rating_records(ratings: DataFrame) -> DataFrame:
     return ratings.distinct()
 
 
-def frequent_raters(ratings: DataFrame, n: int = 5) -> DataFrame:
-    """``(uid, cnt)``: the most active users with a bounded count error.
+def frequent_raters(ratings: DataFrame, n: int = 5, tracked: int = 100_000) -> DataFrame:
+    """``(uid, cnt)``: the ``n`` most active users, found without a count for every user.
 
-    Counts are exact (error 0, inside any error bound): the per-user count is
-    already a distributed, map-side-combined aggregation whose shuffle carries
-    one row per user and task, and the top-n selection keeps n rows per task.
+    Each task sends a sketch of its most frequent users, of at most ``tracked`` entries.  The merged sketch
+    names the candidates, whose ratings are then counted exactly.  A user outside the sketch's answer has
+    few ratings, by a bound that the sketch guarantees.  Where that is not below the counts found, as when
+    all users are about equally active, every user is counted after all.
     """
-    return (
-        user_rating_counts(ratings)
-        .orderBy(F.col("cnt").desc(), F.col("uid").asc())
-        .limit(n)
-    )
+    candidates = 1000 + n
+    rows, found = ratings.agg(
+        F.count(F.lit(1)), F.expr(f"approx_top_k(uid, {candidates}, {max(tracked, candidates)})")
+    ).first()
+    error = 3.5 * rows / tracked
+    missed = max(2 * error, found[-1]["count"] if len(found) == candidates else 0)
+    counts = user_rating_counts(ratings)
+    ranked = [F.col("cnt").desc(), F.col("uid").asc()]
+    likely = counts.where(F.col("uid").isin([item["item"] for item in found])).orderBy(*ranked).limit(n)
+    top = likely.collect() if len(found) >= n else []
+    if top and top[-1].cnt > missed:
+        return ratings.sparkSession.createDataFrame(top, likely.schema)
+    return counts.orderBy(*ranked).limit(n)
 
 
 def approx_distinct_raters(ratings: DataFrame, lg_k: int = 16) -> DataFrame:

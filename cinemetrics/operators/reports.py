@@ -68,15 +68,18 @@ PIECE_TYPE = "ARRAY<STRUCT<report: STRING, name: STRING, value: BIGINT>>"
 
 def aggregate_contributions(rows: DataFrame) -> DataFrame:
     """``(report, name, cnt)``: counts for count reports, truncated means for mean reports."""
-    mean_reports = [r for r, (_, m) in schema.ALL_REPORTS.items() if m == "mean"]
-    agg = rows.groupBy("report", "name").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("value").cast("decimal(38,0)")).alias("_s"),
+    return finished(
+        rows.groupBy("report", "name").agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.col("value").cast("decimal(38,0)")).alias("s")
+        )
     )
-    cnt = F.when(
-        F.col("report").isin(*mean_reports), F.expr("_s div _n")
-    ).otherwise(F.col("_n"))
-    return agg.select("report", "name", cnt.cast("bigint").alias("cnt"))
+
+
+def finished(totals: DataFrame) -> DataFrame:
+    """``(report, name, cnt)`` of the count ``n`` and sum ``s`` of each label's values."""
+    mean_reports = [r for r, (_, m) in schema.ALL_REPORTS.items() if m == "mean"]
+    cnt = F.when(F.col("report").isin(*mean_reports), F.expr("s div n")).otherwise(F.col("n"))
+    return totals.select("report", "name", cnt.cast("bigint").alias("cnt"))
 
 
 def tagged_reports(

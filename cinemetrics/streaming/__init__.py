@@ -1,8 +1,5 @@
 """Structured Streaming jobs that keep the analyses current as lines land.
 
-Each micro-batch is decoded once; its results are written as a per-batch
-changelog (``<root>/<output>/batch_id=N``) that is overwritten, not appended,
-when a batch is replayed after a restart, so a restart neither loses nor
-double-counts a line.  The checkpoint location records which input files each
-batch consumed.  Views fold the changelog into the current result.
+Each micro-batch is decoded once and folded into tables that hold the current state.  A batch that runs
+again after a stop is not added twice, so a restart neither loses nor double-counts a line.
 """

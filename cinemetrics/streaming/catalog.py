@@ -1,34 +1,31 @@
-"""Streaming catalog analyses: the eleven reports and the quarantine, kept current.
+"""Streaming catalog analyses: the eleven report tables and the quarantine, kept current.
 
-Each micro-batch is decoded once.  Its rejects are written as they are, and
-its report contributions are pre-aggregated per (report, name) into a count
-and an exact sum; the current reports fold those partials (sums of counts
-and sums are additive), so a label's history never sits in one task.
+Each batch is decoded once and brings a folded table up to date, in which every report is a folder of its
+own with an exact count and sum per label.  A batch adds the labels that it holds and nothing else.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from cinemetrics import schema
 from cinemetrics.operators import reports
 from cinemetrics.schema import LANDED_LINE_SCHEMA
+from cinemetrics.sinks.folded import FoldedTable
 from cinemetrics.sources import catalog
 from cinemetrics.sources.vocabulary import Vocabulary
-from cinemetrics.streaming.changelog import read_changelog, write_batch
-from cinemetrics.streaming.ratings import REJECTS_SCHEMA
+from cinemetrics.streaming.ratings import rejects_table
 
-PARTIAL_SCHEMA = T.StructType(
-    [
-        T.StructField("report", T.StringType()),
-        T.StructField("name", T.StringType()),
-        T.StructField("n", T.LongType()),
-        T.StructField("s", T.DecimalType(38, 0)),
-    ]
-)
+
+def reports_table(root: str) -> FoldedTable:
+    """Count and sum of the values of every label, a folder for each report."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("report", "name").agg(F.sum("n").alias("n"), F.sum("s").cast("decimal(38,0)").alias("s"))
+
+    return FoldedTable(f"{root}/reports", "name STRING, n BIGINT, s DECIMAL(38,0), report STRING", fold, ("report",))
 
 
 def catalog_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -47,18 +44,16 @@ def start_catalog_stream(
     checkpoint_root: str,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the catalog query: per batch, rejects and partial report aggregates."""
+    """Keep the report tables and the quarantine under ``out_root`` current with a stream of landed lines."""
     names = list(schema.CATALOG_REPORTS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = catalog.decode_catalog(batch).persist()
         try:
-            write_batch(catalog.catalog_rejects(decoded), out_root, "rejects", batch_id)
+            rejects_table(out_root).add(catalog.catalog_rejects(decoded), batch_id)
             rows = reports.contributions(catalog.complete_records(decoded), names, vocab)
-            partial = rows.groupBy("report", "name").agg(
-                F.count(F.lit(1)).alias("n"), F.sum(F.col("value").cast("decimal(38,0)")).alias("s")
-            )
-            write_batch(partial, out_root, "report_partials", batch_id)
+            value = F.col("value").cast("decimal(38,0)")
+            reports_table(out_root).add(rows.select("report", "name", F.lit(1).cast("bigint").alias("n"), value.alias("s")), batch_id)
         finally:
             decoded.unpersist()
 
@@ -72,16 +67,10 @@ def start_catalog_stream(
 
 
 def tagged_reports_view(spark: SparkSession, out_root: str) -> DataFrame:
-    """The current eleven reports, folded from every batch's partial aggregates."""
-    log = read_changelog(spark, out_root, "report_partials", PARTIAL_SCHEMA)
-    total = log.groupBy("report", "name").agg(
-        F.sum("n").alias("_n"), F.sum("s").alias("_s")
-    )
-    mean_reports = [r for r, (_, m) in schema.ALL_REPORTS.items() if m == "mean"]
-    cnt = F.when(F.col("report").isin(*mean_reports), F.expr("_s div _n")).otherwise(F.col("_n"))
-    return total.select("report", "name", cnt.cast("bigint").alias("cnt"))
+    """The current eleven reports; a filter on ``report`` reads that report's table only."""
+    return reports.finished(reports_table(out_root).read(spark))
 
 
 def catalog_rejects_view(spark: SparkSession, out_root: str) -> DataFrame:
     """The quarantine table: every rejected catalog line so far."""
-    return read_changelog(spark, out_root, "rejects", REJECTS_SCHEMA).drop("batch_id")
+    return rejects_table(out_root).read(spark)

@@ -1,52 +1,46 @@
 """Streaming rating analyses: running counts, top raters, top ratings, rejects, arrivals.
 
-Two streaming queries read the landed rating lines:
-
-* ``ratings-batches`` decodes each micro-batch once and writes its rejects,
-  its per-hour arrival counts and each user's top-n rate candidates;
-* ``ratings-user-counts`` keeps the running count per user in Spark's state
-  store (an update-mode streaming aggregation) and, from each batch's updated
-  totals, maintains the ranking of the most active users.  Counts only grow,
-  so the new top n lies within the previous top n plus the users updated in
-  the batch; each batch touches only those rows.
+One streaming query decodes each landed line once and brings four folded tables up to date with every
+batch.  A table holds one state per user or hour, not a row per batch, so it does not grow with time.
+After a stop, the batch runs again; tables that have it already stay as they are.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.window import Window
 
 from cinemetrics.operators import ratings as ops
 from cinemetrics.schema import LANDED_LINE_SCHEMA
+from cinemetrics.sinks.folded import FoldedTable
 from cinemetrics.sources import ratings
-from cinemetrics.streaming.changelog import read_changelog, write_batch
-
-REJECTS_SCHEMA = T.StructType(
-    [
-        T.StructField("line_id", T.LongType()),
-        T.StructField("src_file", T.StringType()),
-        T.StructField("line_no", T.IntegerType()),
-        T.StructField("line", T.StringType()),
-        T.StructField("reason", T.StringType()),
-    ]
-)
-HOURLY_SCHEMA = T.StructType(
-    [
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("lines", T.LongType()),
-        T.StructField("valid", T.LongType()),
-    ]
-)
-CANDIDATE_SCHEMA = T.StructType(
-    [T.StructField("uid", T.IntegerType()), T.StructField("rate", T.DoubleType())]
-)
-COUNT_SCHEMA = T.StructType(
-    [T.StructField("uid", T.IntegerType()), T.StructField("cnt", T.LongType())]
-)
-RANK_SCHEMA = T.StructType([*COUNT_SCHEMA.fields, T.StructField("rank", T.IntegerType())])
+
+REJECTS = "line_id BIGINT, src_file STRING, line_no INT, line STRING, reason STRING"
+
+
+def rejects_table(root: str) -> FoldedTable:
+    """Quarantined lines."""
+    return FoldedTable(f"{root}/rejects", REJECTS, lambda rows: rows)
+
+
+def hours_table(root: str) -> FoldedTable:
+    """Lines and valid ratings per hour of arrival."""
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("hour_start").agg(F.sum("lines").alias("lines"), F.sum("valid").alias("valid"))
+
+    return FoldedTable(f"{root}/hours", "hour_start TIMESTAMP, lines BIGINT, valid BIGINT", fold)
+
+
+def users_table(root: str) -> FoldedTable:
+    """Ratings per user."""
+    return FoldedTable(f"{root}/users", "uid INT, cnt BIGINT", lambda rows: rows.groupBy("uid").agg(F.sum("cnt").alias("cnt")))
+
+
+def top_ratings_table(root: str, n: int = 5) -> FoldedTable:
+    """Each user's ``n`` highest rating values."""
+    return FoldedTable(f"{root}/top-{n}-ratings", "uid INT, rate DOUBLE", lambda rows: ops.top_ratings_per_user(rows, n))
 
 
 def utc_hour(ts: str):
@@ -63,88 +57,53 @@ def rating_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: i
     )
 
 
-def start_rating_streams(
-    lines: DataFrame,
-    out_root: str,
-    checkpoint_root: str,
-    n: int = 5,
-    available_now: bool = True,
-) -> list[StreamingQuery]:
-    """Start both rating queries over a stream of landed lines."""
+def start_rating_stream(
+    lines: DataFrame, out_root: str, checkpoint_root: str, n: int = 5, available_now: bool = True
+) -> StreamingQuery:
+    """Keep all rating tables under ``out_root`` current with a stream of landed lines."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         decoded = ratings.decode_ratings(batch).persist()
         try:
-            write_batch(ratings.rating_rejects(decoded), out_root, "rejects", batch_id)
-            hourly = decoded.groupBy(utc_hour("loaded_at").alias("hour_start")).agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count(F.when(F.col("status") == ratings.STATUS_VALID, 1)).alias("valid"),
-            )
-            write_batch(hourly, out_root, "hourly", batch_id)
-            candidates = ops.top_ratings_per_user(ratings.rating_records(decoded), n)
-            write_batch(candidates, out_root, "top_rate_candidates", batch_id)
+            records = ratings.rating_records(decoded)
+            valid = (F.col("status") == ratings.STATUS_VALID).cast("bigint")
+            hours = decoded.select(utc_hour("loaded_at").alias("hour_start"), F.lit(1).cast("bigint").alias("lines"), valid.alias("valid"))
+            rejects_table(out_root).add(ratings.rating_rejects(decoded), batch_id)
+            hours_table(out_root).add(hours, batch_id)
+            users_table(out_root).add(records.select("uid", F.lit(1).cast("bigint").alias("cnt")), batch_id)
+            top_ratings_table(out_root, n).add(records.select("uid", "rate"), batch_id)
         finally:
             decoded.unpersist()
 
-    def per_counts(updated: DataFrame, batch_id: int) -> None:
-        spark = updated.sparkSession
-        write_batch(updated, out_root, "user_counts", batch_id)
-        previous = read_changelog(spark, out_root, "top_raters", RANK_SCHEMA)
-        last = previous.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
-        prior = previous.where(F.col("batch_id") == F.lit(last)).select("uid", "cnt")
-        # Totals only grow, so the larger count for a user is its latest one.
-        merged = prior.unionByName(updated.select("uid", "cnt")).groupBy("uid").agg(
-            F.max("cnt").alias("cnt")
-        )
-        write_batch(ops.rank_users(merged, n), out_root, "top_raters", batch_id)
-
-    def trig(writer):
-        return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-
-    q1 = trig(
+    writer = (
         lines.writeStream.queryName("ratings-batches")
         .foreachBatch(per_batch)
         .option("checkpointLocation", f"{checkpoint_root}/ratings-batches")
-    ).start()
-    records = ratings.rating_records(ratings.decode_ratings(lines))
-    q2 = trig(
-        ops.user_rating_counts(records)
-        .writeStream.queryName("ratings-user-counts")
-        .outputMode("update")
-        .foreachBatch(per_counts)
-        .option("checkpointLocation", f"{checkpoint_root}/ratings-user-counts")
-    ).start()
-    return [q1, q2]
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
 
 
 def user_rating_counts_view(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current ratings per user (the largest, i.e. latest, running total)."""
-    log = read_changelog(spark, out_root, "user_counts", COUNT_SCHEMA)
-    return log.groupBy("uid").agg(F.max("cnt").alias("cnt"))
+    """Current ratings per user."""
+    return users_table(out_root).read(spark)
 
 
-def top_raters_view(spark: SparkSession, out_root: str) -> DataFrame:
-    """Current most active users, from the latest batch's ranking."""
-    log = read_changelog(spark, out_root, "top_raters", RANK_SCHEMA)
-    last = log.agg(F.max("batch_id")).first()[0]
-    return log.where(F.col("batch_id") == F.lit(last)).select("uid", "cnt", "rank")
+def top_raters_view(spark: SparkSession, out_root: str, n: int = 5) -> DataFrame:
+    """Current ``n`` most active users."""
+    return ops.rank_users(users_table(out_root).read(spark), n)
 
 
 def top_ratings_per_user_view(spark: SparkSession, out_root: str, n: int = 5) -> DataFrame:
-    """Current top-n rate values per user, merged from every batch's candidates."""
-    log = read_changelog(spark, out_root, "top_rate_candidates", CANDIDATE_SCHEMA)
-    w = Window.partitionBy("uid").orderBy(F.col("rate").desc())
-    return log.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).select("uid", "rate")
+    """Current ``n`` highest rate values per user, ``n`` being that of the stream."""
+    return top_ratings_table(out_root, n).read(spark)
 
 
 def rating_rejects_view(spark: SparkSession, out_root: str) -> DataFrame:
     """The quarantine table: every rejected rating line so far."""
-    return read_changelog(spark, out_root, "rejects", REJECTS_SCHEMA).drop("batch_id")
+    return rejects_table(out_root).read(spark)
 
 
 def hourly_arrivals_view(spark: SparkSession, out_root: str) -> DataFrame:
-    """Lines and valid ratings landed per hour of arrival, summed over batches."""
-    log = read_changelog(spark, out_root, "hourly", HOURLY_SCHEMA)
-    return log.groupBy("hour_start").agg(
-        F.sum("lines").cast("bigint").alias("lines"), F.sum("valid").cast("bigint").alias("valid")
-    )
+    """Lines and valid ratings landed per hour of arrival."""
+    return hours_table(out_root).read(spark)

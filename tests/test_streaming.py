@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cinemetrics.operators import ratings as ops
@@ -31,8 +32,7 @@ def test_rating_streams_equal_batch(spark, data_root, tmp_path):
     landing, out, chk = (str(tmp_path / k) for k in ("landing", "out", "chk"))
     for _ in _deliver(lines, landing):
         stream = rating_stream.rating_line_stream(spark, landing)
-        for q in rating_stream.start_rating_streams(stream, out, chk):
-            q.awaitTermination()
+        rating_stream.start_rating_stream(stream, out, chk).awaitTermination()
     decoded = ratings.decode_ratings(lines)
     recs = ratings.rating_records(decoded)
     assert _bag(rating_stream.user_rating_counts_view(spark, out)) == _bag(ops.user_rating_counts(recs))
@@ -57,3 +57,22 @@ def test_catalog_stream_equals_batch(spark, data_root, tmp_path):
     expected = reports.tagged_reports(catalog.complete_records(decoded), vocab)
     assert _bag(catalog_stream.tagged_reports_view(spark, out)) == _bag(expected)
     assert _bag(catalog_stream.catalog_rejects_view(spark, out)) == _bag(catalog.catalog_rejects(decoded))
+
+
+def test_a_batch_that_stops_part_way_runs_again(spark, data_root, tmp_path, monkeypatch):
+    lines = tables.read_table(spark, f"{data_root}/sf0.001", "rating_lines")
+    landing, out, chk = (str(tmp_path / k) for k in ("landing", "out", "chk"))
+    lines.coalesce(1).write.parquet(landing)
+
+    def stops(root, n):
+        raise RuntimeError("stopped after three of four tables")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(rating_stream, "top_ratings_table", stops)
+        with pytest.raises(Exception, match="stopped"):
+            rating_stream.start_rating_stream(rating_stream.rating_line_stream(spark, landing), out, chk).awaitTermination()
+    rating_stream.start_rating_stream(rating_stream.rating_line_stream(spark, landing), out, chk).awaitTermination()
+    records = ratings.rating_records(ratings.decode_ratings(lines))
+    assert _bag(rating_stream.user_rating_counts_view(spark, out)) == _bag(ops.user_rating_counts(records))
+    assert _bag(rating_stream.top_ratings_per_user_view(spark, out)) == _bag(ops.top_ratings_per_user(records))
+    assert len(rating_stream.users_table(out).live(spark)) == 1
