@@ -84,3 +84,28 @@ def film_genres(records: DataFrame, vocab: Vocabulary) -> DataFrame:
     tagged = f"transform({tokens_sql('tags')}, (x, i) -> named_struct('position', i + 1, 'genre', x))"
     kept = f"filter({tagged}, s -> s.genre IN ({in_list_sql(vocab.genres)}))"
     return records.select("line_id", F.expr(f"inline({kept})"))
+
+
+#: Names of a cast that are paired with as many others at a time.
+CAST_BLOCK = 100
+
+
+def costar_pairs(records: DataFrame) -> DataFrame:
+    """``(star_a, star_b, films)``: names that share a cast, the smaller in UTF-8 bytes first, and in how many films.
+
+    A name listed twice counts once.  A long cast is cut into blocks of names, and every two blocks are paired
+    by themselves, so that one film with thousands of names is the work of many tasks.
+    """
+    names = F.array_sort(F.array_distinct(F.expr(tokens_sql("stars"))))
+    casts = records.select(F.xxhash64(*records.columns).alias("film"), names.alias("names")).where(F.size("names") > 1)
+    last = F.floor((F.size("names") - 1) / CAST_BLOCK).cast("int")
+    firsts = casts.select("film", "names", last.alias("last"), F.explode(F.sequence(F.lit(0), last)).alias("i"))
+    blocks = firsts.select("film", "names", "i", F.explode(F.sequence("i", "last")).alias("j"))
+
+    def block(k: str):
+        return F.slice("names", F.col(k) * CAST_BLOCK + 1, F.lit(CAST_BLOCK)).alias(f"names_{k}")
+
+    dealt = blocks.select("film", "i", "j", block("i"), block("j")).repartition("film", "i", "j")
+    pair = "transform(filter(names_j, b -> b > a), b -> named_struct('star_a', a, 'star_b', b))"
+    pairs = dealt.select(F.expr(f"inline(flatten(transform(names_i, a -> {pair})))"))
+    return pairs.groupBy("star_a", "star_b").agg(F.count(F.lit(1)).alias("films"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics import schema
-from cinemetrics.operators import films, quality, reports
+from cinemetrics.operators import current, films, quality, reports
 from cinemetrics.operators.positions import number_within
 from cinemetrics.sources import catalog, tables
 from cinemetrics.sources.vocabulary import Vocabulary
@@ -235,3 +235,9 @@ def catalog_file_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog line slots whose text changed between deliveries of the same file."""
     return quality.line_versions(tables.read_film_lines(spark, data_dir))
+
+
+def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors who appear together, with the number of films; each film counts once, by its current record."""
+    films_now = current.newest_films(current.film_versions(tables.read_film_lines(spark, data_dir)))
+    return films.costar_pairs(films_now)

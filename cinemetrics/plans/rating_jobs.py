@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.operators import quality, raters
+from cinemetrics.operators import current, quality, raters, recommend
 from cinemetrics.operators import ratings as ops
 from cinemetrics.sources import ratings, tables
 
@@ -101,3 +101,9 @@ def rater_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 def movie_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per movie, its raters and the mean of their current ratings."""
     return raters.movie_mean_rates(raters.current_ratings(decoded_ratings(spark, data_dir)))
+
+
+def movie_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The best ``n`` unrated movies for every user, and the prediction for a rating held out of the model."""
+    lines = tables.read_rating_lines(spark, data_dir)
+    return recommend.recommendations(current.newest_ratings(current.rating_versions(lines)), n)
