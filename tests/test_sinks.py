@@ -75,15 +75,17 @@ def test_republish_after_interrupted_attempt(spark, tmp_path):
 
 def test_repeats_are_replaced_by_one_copy(spark, tmp_path, monkeypatch):
     root = str(tmp_path / "dest3")
-    once = _report(spark).selectExpr("'actor' AS report", "name", "cnt")
+    run = "TIMESTAMP '2024-01-01 00:00:00' AS written_at"
+    once = _report(spark).selectExpr("'actor' AS report", "name", "cnt", "explode(array(7L, 8L)) AS run_id", run)
     for _ in range(2):
         dest.publish_reports(once, root)
-    repeated = sorted(tuple(r) for r in dest.read_destination(spark, root).collect())
-    read = dest.read_destination
+    repeated = sorted(tuple(r) for r in dest.read_runs(spark, root).collect())
+    assert len(repeated) == 2 * once.count()
+    read = dest.read_runs
     with monkeypatch.context() as patched:
         # A made-up fault part way through the rows.
         fault = "IF(name = '其它', CAST(raise_error('stopped') AS BIGINT), cnt) AS cnt"
-        patched.setattr(dest, "read_destination", lambda *a: read(*a).selectExpr("report", "name", fault))
+        patched.setattr(dest, "read_runs", lambda *a: read(*a).selectExpr("report", "name", fault, "run_id", "written_at"))
         with pytest.raises(Exception, match="stopped"):
             dest.drop_repeats(spark, root)
     assert sorted(tuple(r) for r in read(spark, root).collect()) == repeated
