@@ -13,24 +13,28 @@ from __future__ import annotations
 
 import os
 import re
-import struct
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics.llm.tables import read_documents
+from cinemetrics.llm.words import slices
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-#: Units kept by each Python worker; the memo is emptied when it is full.
+#: Units that each Python worker remembers before it starts anew.
 MEMO_UNITS = 200_000
-#: Pairs of pieces whose test result each worker keeps.
-MEMO_PAIRS = 200_000
+#: Units that are encoded together, and the most characters of one that is remembered.
+TOGETHER, LONGEST = 20_000, 64
+#: Stands before a unit; no piece holds it, and as a character of a text it becomes a byte.
+MARK = "\x00"
+#: Pair tests that each worker keeps, as a power of 2.
+PAIR_BITS = 20
 
 
 @dataclass(frozen=True)
@@ -76,12 +80,27 @@ def read_vocabulary(path: str) -> Vocabulary:
     )
 
 
-class UnitMemo(dict):
-    """Ids of each unit of text, as bytes; a missing unit is encoded and kept."""
+def automaton(pieces: list[tuple[str, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """States for the beginnings of all pieces: the moves ``state << 21 | character`` in order, the state each
+    leads to, and the piece that each state is, or -1."""
+    states, ends_in = {}, [-1]
+    for piece, i in pieces:
+        state = 0
+        for character in piece:
+            state = states.setdefault(state << 21 | ord(character), len(ends_in))
+            if state == len(ends_in):
+                ends_in.append(-1)
+        ends_in[state] = i
+    moves = np.fromiter(states, np.int64, len(states))
+    order = np.argsort(moves)
+    return moves[order], np.fromiter(states.values(), np.int64, len(states))[order], np.array(ends_in)
+
+
+class Encoder:
+    """Encodes units of text, many at a time, and keeps the ids of those it has met."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         normal = [i for i, kind in enumerate(vocabulary.kinds) if kind == ord("n")]
-        self.pieces = vocabulary.pieces
         self.ids = {vocabulary.pieces[i]: i for i in normal}
         self.score = vocabulary.scores
         byte_ids = [i for i, kind in enumerate(vocabulary.kinds) if kind == ord("b")]
@@ -90,21 +109,39 @@ class UnitMemo(dict):
             b"" if kind == ord("c") else bytes([int(piece[1:-1], 16)]) if kind == ord("b") else piece.encode()
             for piece, kind in zip(vocabulary.pieces, vocabulary.kinds, strict=True)
         ]
-        self.apart: dict[int, bool] = {}
-        self.matches = ahocorasick.Automaton()
-        for piece, i in self.ids.items():
-            if self.merged(piece) == [piece]:  # else no sequence of merges makes it
-                self.matches.add_word(piece, (len(piece), i))
-        self.matches.make_automaton()
+        self.known: dict[str, bytes] = {}
+        #: Pair tests by a hash of the pair: the pair, and in the lowest bit whether it stays apart.
+        self.tested = np.full(1 << PAIR_BITS, -1, np.int64)
+        made = {piece: steps for piece in self.ids if (steps := self.merged(piece))}
+        self.moves, self.next, self.ends_in = automaton([(piece, self.ids[piece]) for piece in made])
+        # How merging makes each piece: cost, first part and last part of every step, the first being its characters.
+        shape = len(vocabulary.pieces), max(map(len, made.values()), default=0) + 1
+        self.cost, self.first, self.last = np.full(shape, np.inf), np.zeros(shape, np.int64), np.zeros(shape, np.int64)
+        parts: dict[str, int] = {}
+        for piece, steps in made.items():
+            for k, (cost, first, last) in enumerate(steps):
+                number = [parts.setdefault(part, len(parts)) for part in (first, last)]
+                self.cost[self.ids[piece], k], self.first[self.ids[piece], k], self.last[self.ids[piece], k] = cost, *number
+        joins = {
+            parts[piece[:k]] << 32 | parts[piece[k:]]: -self.score[i]
+            for piece, i in self.ids.items()
+            for k in range(1, len(piece))
+            if piece[:k] in parts and piece[k:] in parts
+        }
+        self.joins = np.array([*sorted(joins), np.iinfo(np.int64).max])
+        self.join_cost = np.array([*(joins[pair] for pair in self.joins[:-1].tolist()), np.inf])
         spans_space = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         line = "" if any("\n" in piece for piece in self.ids) else "\n"
         self.units = re.compile(
             "(?s:.+)" if spans_space else f"{line or '(?!)'}|{SPACE}+[^{SPACE}{line}]*|[^{SPACE}{line}]+"
         )
 
-    def merged(self, text: str) -> list[str]:
-        """Merge neighbours, the best-scored result first and the leftmost of equals, while any result is a piece."""
-        parts = list(text)
+    def merged(self, piece: str) -> list[tuple[float, str, str]]:
+        """Cost, first and last part of each step that makes a piece of its characters; none if merging does not.
+
+        Neighbours are merged while any result is a piece: the best-scored result first, the leftmost of equals.
+        """
+        parts, steps = list(piece), [(0.0, piece[0], piece[-1])]
         while True:
             joins = [
                 (-self.score[i], k)
@@ -112,79 +149,133 @@ class UnitMemo(dict):
                 if (i := self.ids.get(parts[k] + parts[k + 1])) is not None
             ]
             if not joins:
-                return parts
-            k = min(joins)[1]
+                return steps if parts == [piece] else []
+            cost, k = min(joins)
             parts[k : k + 2] = [parts[k] + parts[k + 1]]
-
-    def stays_apart(self, pair: int) -> bool:
-        """Whether two pieces side by side are what merging their joined text gives."""
-        if len(self.apart) >= MEMO_PAIRS:
-            self.apart.clear()
-        left, right = self.pieces[pair >> 16], self.pieces[pair & 0xFFFF]
-        fits = self.apart[pair] = self.merged(left + right) == [left, right]
+            steps.append((cost, parts[0], parts[-1]))
+
+    def found(self, text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """End, length and id of every piece in a text; the automaton runs from all characters at once."""
+        characters = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+        at, state, length, found = np.arange(len(characters)), np.zeros(len(characters), np.int64), 0, []
+        while len(at):
+            move = state << 21 | characters[at]
+            place = np.searchsorted(self.moves, move)
+            place[place == len(self.moves)] = 0
+            goes = np.flatnonzero(self.moves[place] == move)
+            at, state, length = at[goes] + 1, self.next[place[goes]], length + 1
+            piece = self.ends_in[state]
+            ends = np.flatnonzero(piece >= 0)
+            found.append((at[ends], np.full(len(ends), length), piece[ends]))
+            inside = at < len(characters)
+            at, state = at[inside], state[inside]
+        return tuple(np.concatenate(part) for part in zip(*found, strict=True))
+
+    def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the joined text of two pieces ends in just these two.
+
+        Both are made as they would be alone, the cheaper step first, unless what lies at the border
+        would be merged before the next step.
+        """
+        apart, row = np.ones(len(left), bool), np.arange(len(left))
+        one, two = np.zeros(len(left), np.int64), np.zeros(len(left), np.int64)  # steps taken
+        while len(row):
+            pair = self.last[left, one] << 32 | self.first[right, two]
+            place = np.searchsorted(self.joins, pair)
+            across = np.where(self.joins[place] == pair, self.join_cost[place], np.inf)
+            next_one, next_two = self.cost[left, one + 1], self.cost[right, two + 1]
+            merged = (across < next_one) & (across <= next_two) & (across < np.inf)
+            apart[row[merged]] = False
+            on = ~merged & (np.minimum(next_one, next_two) < np.inf)
+            first = next_one <= next_two
+            one, two = (one + first)[on], (two + ~first)[on]
+            left, right, row = left[on], right[on], row[on]
+        return apart
+
+    def apart(self, pairs: np.ndarray) -> np.ndarray:
+        """:meth:`stay_apart` for pairs numbered ``left << 16 | right``, with the results of earlier tests."""
+        place = pairs * 0x9E3779B1 >> 12 & (1 << PAIR_BITS) - 1
+        found = self.tested[place]
+        fits, unknown = (found & 1).astype(bool), np.flatnonzero(found >> 1 != pairs)
+        if len(unknown):
+            new = pairs[unknown]
+            fits[unknown] = self.stay_apart(new >> 16, new & 0xFFFF)
+            self.tested[place[unknown]] = new << 1 | fits[unknown]
         return fits
 
-    def __missing__(self, unit: str) -> bytes:
-        size = len(unit)
-        last, lengths = [-1] * (size + 1), [0] * (size + 1)  # id and length of the last piece of each prefix
-        apart = self.apart
-        for at, (length, piece) in self.matches.iter(unit):
-            end = at + 1
-            if lengths[end]:
-                continue
-            before = end - length
-            left = last[before]
-            if left >= 0:
-                pair = left << 16 | piece
-                fits = apart.get(pair)
-                if fits is None:
-                    fits = self.stays_apart(pair)
-            else:  # the start, or after a character that no piece has
-                fits = not before or unit[before - 1] not in self.ids
-            if fits:
-                last[end], lengths[end] = piece, length
-        ids, end = [], len(unit)
-        while end:
-            length = lengths[end]
-            if length:
-                ids.append(last[end])
-                end -= length
-            else:  # a character without a piece becomes its bytes
-                ids.extend(self.bytes[b] for b in reversed(unit[end - 1].encode()))
-                end -= 1
-        if len(self) >= MEMO_UNITS:
-            self.clear()
-        ids.reverse()
-        found = struct.pack(f"<{len(ids)}I", *ids)
-        if len(unit) <= 64:
-            self[unit] = found
+    def learn(self, units: list[str]) -> None:
+        """Encode units together: the table of all their prefixes is filled place by place."""
+        size = np.fromiter(map(len, units), np.int64, len(units))
+        first = np.cumsum(size + 1) - size  # a mark that no piece holds comes before each unit
+        text = MARK + MARK.join(units)
+        ends, lengths, pieces = self.found(text)
+        depth = ends - np.repeat(first, size + 1)[ends - 1]
+        order = np.argsort(depth.astype(np.uint16 if size.max() < 1 << 16 else np.int64), kind="stable")
+        ends, lengths, pieces = ends[order], lengths[order], pieces[order]
+        steps = np.searchsorted(depth[order], np.arange(1, size.max() + 2))
+        last, length = np.full(len(text) + 1, -1), np.ones(len(text) + 1, np.int64)
+        for start, end in pairwise(steps.tolist()):
+            at, long, piece = ends[start:end], lengths[start:end], pieces[start:end]
+            left = last[at - long]
+            fits = left < 0  # the start of the unit, or after a character that no piece has
+            inside = np.flatnonzero(~fits)
+            fits[inside] = self.apart(left[inside] << 16 | piece[inside])
+            last[at[fits]], length[at[fits]] = piece[fits], long[fits]
+        used, at, begins = np.zeros(len(last), bool), first + size, first
+        while len(at):  # read the ids off the table from the end
+            used[at] = True
+            at = at - length[at]
+            at, begins = at[at > begins], begins[at > begins]
+        spelled = np.flatnonzero(used & (last < 0))  # characters without a piece become their bytes
+        ids, cuts = last[used].astype("<u4"), np.cumsum(used)[np.r_[0, first + size]]
+        if len(spelled):
+            places = np.cumsum(used)[spelled] - 1
+            instead = [[self.bytes[b] for b in text[at - 1].encode()] for at in spelled.tolist()]
+            more = np.array([len(x) for x in instead])
+            repeat = np.ones(len(ids), np.int64)
+            repeat[places] = more
+            ids = np.repeat(ids, repeat)
+            starts = np.r_[0, np.cumsum(repeat)]
+            ids[np.concatenate([np.arange(starts[p], starts[p + 1]) for p in places.tolist()])] = np.concatenate(instead)
+            cuts = starts[cuts]
+        data = ids.tobytes()
+        self.known.update(zip(units, [data[4 * a : 4 * b] for a, b in pairwise(cuts.tolist())], strict=True))
+
+    def encoded(self, texts: list[list[str]]) -> list[bytes]:
+        """Ids of texts that are cut into units."""
+        if len(self.known) > MEMO_UNITS:
+            self.known.clear()
+        new = list(set().union(*texts).difference(self.known))
+        for at in range(0, len(new), TOGETHER):
+            self.learn(new[at : at + TOGETHER])
+        found = [b"".join(map(self.known.__getitem__, text)) for text in texts]
+        for unit in new:
+            if len(unit) > LONGEST:
+                del self.known[unit]
         return found
 
 
-_MEMOS: dict[str, UnitMemo] = {}
+_ENCODERS: dict[str, Encoder] = {}
 
 
-def _memo(vocabulary: Vocabulary) -> UnitMemo:
-    """One memo for each model and Python worker; tasks that follow in the same worker go on with it."""
-    if vocabulary.path not in _MEMOS:
-        _MEMOS[vocabulary.path] = UnitMemo(vocabulary)
-    return _MEMOS[vocabulary.path]
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    """One encoder for each model and Python worker; tasks that follow in the same worker go on with it."""
+    if vocabulary.path not in _ENCODERS:
+        _ENCODERS[vocabulary.path] = Encoder(vocabulary)
+    return _ENCODERS[vocabulary.path]
 
 
 def encode_texts(vocabulary: Vocabulary, texts: list[str | None]) -> list[bytes]:
     """Ids of each text with begin and end ids; null is encoded as empty text."""
-    memo = _memo(vocabulary)
+    encoder = _encoder(vocabulary)
     begin, end = (np.array([i], "<u4").tobytes() for i in (vocabulary.begin, vocabulary.end))
-    find, ids = memo.units.findall, memo.__getitem__
-    return [
-        b"".join([begin, *map(ids, find(SPACE + text.replace(" ", SPACE))), end]) if text else begin + end
-        for text in texts
-    ]
+    units = [encoder.units.findall(SPACE + text.replace(" ", SPACE)) if text else [] for text in texts]
+    return [begin + ids + end for ids in encoder.encoded(units)]
 
 
 def decode_ids(vocabulary: Vocabulary, encoded: list[bytes | None]) -> list[str]:
     """Text of each run of ids: control pieces say nothing, and the space put before the text goes."""
-    said, space = _memo(vocabulary).said, SPACE.encode()
+    said, space = _encoder(vocabulary).said, SPACE.encode()
     return [
         b"".join(map(said.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
         .removeprefix(space)
@@ -194,9 +285,10 @@ def decode_ids(vocabulary: Vocabulary, encoded: list[bytes | None]) -> list[str]
     ]
 
 
-def _pieces_of(column: pa.Array, rows: int = 500) -> Iterator[list]:
-    for at in range(0, len(column), rows):
-        yield column.slice(at, rows).to_pylist()
+def _parts_of(column: pa.Array) -> Iterator[list]:
+    """A column in parts of about 4 MB, so that long texts need no more memory than short ones."""
+    for part in slices(pa.record_batch({"value": column}), "value"):
+        yield part.column("value").to_pylist()
 
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
@@ -208,7 +300,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("binary")
     def ids(column: pa.Array) -> pa.Array:
-        return pa.array([x for part in _pieces_of(column) for x in encode_texts(vocabulary, part)], pa.binary())
+        return pa.array([x for part in _parts_of(column) for x in encode_texts(vocabulary, part)], pa.binary())
 
     return ids(text)
 
@@ -218,7 +310,7 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def text(column: pa.Array) -> pa.Array:
-        return pa.array([x for part in _pieces_of(column) for x in decode_ids(vocabulary, part)], pa.string())
+        return pa.array([x for part in _parts_of(column) for x in decode_ids(vocabulary, part)], pa.string())
 
     return text(ids)
 
