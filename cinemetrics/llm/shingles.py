@@ -134,9 +134,14 @@ def shared_columns(docs: DataFrame) -> DataFrame:
     return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
 
 
-def near_enough(a: Column, b: Column) -> Column:
-    """Size bound: the smaller set must hold the least part of the larger one."""
-    return 100 * F.least(a, b) >= LEAST * F.greatest(a, b)
+def can_link(size: str, left: str, other_size: str, other_left: str) -> Column:
+    """Whether two rows that first meet in a column can reach the similarity.
+
+    ``left`` counts the shared columns of a row from this one on, in the order of all columns; the rows can
+    have no more than that in common.
+    """
+    most = F.least(F.col(left), F.col(other_left))
+    return (100 + LEAST) * most >= LEAST * (F.col(size) + F.col(other_size))
 
 
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -148,7 +153,10 @@ def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def rare_columns(sets: DataFrame) -> DataFrame:
-    """``doc_id, size, column``: the rarest shared columns of each row, one more than it may miss."""
+    """``doc_id, size, column, left``: the rarest shared columns of each row, one more than it may miss.
+
+    ``left`` is the number of its shared columns that are no rarer than this one, itself included.
+    """
     cells = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("column"))
     often = cells.groupBy("column").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1")
     shared = cells.join(often, "column").groupBy("doc_id").agg(
@@ -156,7 +164,8 @@ def rare_columns(sets: DataFrame) -> DataFrame:
     )
     least = F.ceil(F.col("size") * LEAST / 100)
     spare = F.greatest((F.size("cells") - least + 1).cast("int"), F.lit(0))
-    return shared.select("doc_id", "size", F.explode(F.slice("cells", 1, spare)).alias("cell")).select("doc_id", "size", "cell.column")
+    listed = shared.select("doc_id", "size", F.size("cells").alias("all"), F.posexplode(F.slice("cells", 1, spare)).alias("place", "cell"))
+    return listed.select("doc_id", "size", "cell.column", (F.col("all") - F.col("place")).alias("left"))
 
 
 def grouped(sets: DataFrame) -> DataFrame:
@@ -171,22 +180,22 @@ def grouped(sets: DataFrame) -> DataFrame:
         )
         if step < ROUNDS:
             marks = [
-                F.min(F.struct(F.xxhash64("doc_id", F.lit(step * PARTNERS + i)), F.col("doc_id").alias("b"), "size", "component_id"))
+                F.min(F.struct(F.xxhash64("doc_id", F.lit(step * PARTNERS + i)), F.col("doc_id").alias("b"), "size", "left", "component_id"))
                 for i in range(PARTNERS)
             ]
             heads = named.groupBy("column").agg(F.array(*marks).alias("heads"))
-            met = named.join(heads, "column").select("doc_id", "size", "component_id", F.posexplode("heads").alias("turn", "head"))
+            met = named.join(heads, "column").select("doc_id", "size", "left", "component_id", F.posexplode("heads").alias("turn", "head"))
             apart = met.where(
-                (F.col("component_id") != F.col("head.component_id")) & near_enough(F.col("size"), F.col("head.size"))
+                (F.col("component_id") != F.col("head.component_id")) & can_link("size", "left", "head.size", "head.left")
             )
             often = apart.groupBy(F.col("doc_id").alias("a"), "turn", "head.b").count()
             pairs = often.groupBy("a", "turn").agg(F.max_by("b", "count").alias("b")).select("a", "b").distinct()
         else:
-            other = named.select("column", F.col("doc_id").alias("b"), F.col("size").alias("s"), F.col("component_id").alias("c"))
+            other = named.selectExpr("column", "doc_id AS b", "size AS other_size", "left AS other_left", "component_id AS c")
             mixed = named.groupBy("column").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x <> y")
             open_ = named.join(mixed.select("column"), "column")
             pairs = open_.join(other, "column").where(
-                (F.col("doc_id") < F.col("b")) & (F.col("component_id") != F.col("c")) & near_enough(F.col("size"), F.col("s"))
+                (F.col("doc_id") < F.col("b")) & (F.col("component_id") != F.col("c")) & can_link("size", "left", "other_size", "other_left")
             ).select(F.col("doc_id").alias("a"), "b").distinct()
         links = cut(links.union(linked(pairs, sets)))
         # Until the last partners are counted, one pass is enough to tell most linked rows.
