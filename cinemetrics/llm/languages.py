@@ -166,7 +166,7 @@ def language(text: Column, model: Model) -> Column:
     @F.arrow_udf("language string, share double")
     def told(column: pa.Array) -> pa.Array:
         names, shares = [], []
-        for part in words.slices(pa.record_batch({"text": column}), "text", 1 << 20):
+        for part in words.slices(pa.record_batch({"text": column}), "text", 1 << 18):
             found = featured(part.column("text"))
             each = word_languages(found, model)
             totals = np.stack([np.bincount(found.rows, x, len(part)) for x in each.T], 1) if len(each) else np.zeros((len(part), 1))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 Model = TypeVar("Model")
+#: Parts that the ids of a label are ranked in before the best of all parts are.
+PARTS = 64
 
 
 def fold(doc_id: str | Column, folds: int) -> Column:
@@ -26,8 +28,11 @@ def labelled_sample(labels: DataFrame, docs: DataFrame, label: str, per_label: i
     ``labels`` holds ``doc_id`` and the label.  Only ids are ranked; the chosen ones, whose number is
     bounded, then fetch their texts.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.select("doc_id", label).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
+    chosen = labels.select("doc_id", label)
+    # A label can have most of all rows, so its ids are first ranked in parts.
+    for part in ([F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(PARTS))], []):
+        order = Window.partitionBy(label, *part).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= per_label)
     return docs.select("doc_id", "text").join(F.broadcast(chosen.drop("rank")), "doc_id").select("doc_id", "text", label)
 
 

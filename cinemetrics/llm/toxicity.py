@@ -79,17 +79,24 @@ def logits(rows: np.ndarray, places: np.ndarray, count: int, model: Model) -> tu
 
 def fit(texts: list[str], labels: np.ndarray, share: float) -> Model:
     """Fit on texts and 0/1 labels; ``share`` is how often label 1 occurs outside the sample."""
-    found, before = [], 0
-    for part in words.slices(pa.record_batch({"text": pa.array(texts, pa.large_string())}), "text", 1 << 20):
-        rows, hashes = term_sets(part.column("text"))
-        found.append((rows + before, hashes))
+    parts = [part.column("text") for part in words.slices(pa.record_batch({"text": pa.array(texts, pa.large_string())}), "text", 1 << 19)]
+    # Most terms are rare; counts per hashed slot, never too low, keep them out of memory.
+    slots, found, before = np.zeros(1 << 24, np.uint8), [], 0
+    for part in parts:
+        slot, count = np.unique(words.mix(term_sets(part)[1]) >> np.uint64(40), return_counts=True)
+        slots[slot] = np.minimum(slots[slot] + count, FEW)
+    for part in parts:
+        rows, hashes = term_sets(part)
+        kept = slots[words.mix(hashes) >> np.uint64(40)] >= FEW
+        found.append(((rows[kept] + before).astype(np.int32), hashes[kept]))
         before += len(part)
+    del slots
     rows, hashes = (np.concatenate(x) for x in zip(*found, strict=True)) if found else (np.empty(0, np.int64),) * 2
     terms, places, counts = np.unique(hashes, return_inverse=True, return_counts=True)
     ones = np.bincount(places, labels[rows], len(terms))
     often = counts >= FEW
     new = np.cumsum(often) - 1
-    rows, places, terms = rows[often[places]], new[places[often[places]]], terms[often]
+    rows, places, terms = rows[often[places]], new[places[often[places]]].astype(np.int32), terms[often]
     ones, counts = ones[often], counts[often]
     rng = np.random.default_rng(0)
     balance, outside = (float(np.log(x / (1 - x))) for x in np.clip([labels.mean() if len(labels) else 0, share], 1e-4, 0.9999))
@@ -128,7 +135,7 @@ def toxicity(text: Column, model: Model) -> Column:
     @F.arrow_udf("double")
     def score(column: pa.Array) -> pa.Array:
         scores = [np.empty(0)]
-        for part in words.slices(pa.record_batch({"text": column}), "text"):
+        for part in words.slices(pa.record_batch({"text": column}), "text", 1 << 19):
             rows, places = term_sets(part.column("text"), model.terms)
             scores.append(1 / (1 + np.exp(-np.clip(logits(rows, places, len(part), model)[0], -30, 30))))
         return pa.array(np.concatenate(scores), pa.float64())
