@@ -61,7 +61,7 @@ def with_filters(vectors: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"vec_id": group["vec_id"], "label": group["label"], "unit": list(unit), "filters": filters})
 
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
+    usable = vectors.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & finite & F.exists("embedding", lambda x: x != 0))
     schema = "vec_id long, label long, unit array<double>, filters array<int>"
     return usable.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")).mapInPandas(listed, schema)
 
@@ -96,8 +96,8 @@ def compared(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
 def near_directions(vectors: DataFrame) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for every row of ``vec_id, embedding, label``.
 
-    Vectors link when their labels are equal and their cosine is at least 0.98.  Null labels, and
-    vectors that are null, empty, zero or hold a null or non-finite part, have no links.  Vectors of
+    Vectors link when their labels are equal and their cosine is at least 0.98.  Null ids and labels,
+    and vectors that are null, empty, zero or hold a null or non-finite part, have no links.  Vectors of
     different lengths have none with each other.  Equal ids in several rows count as one vector each
     in ``n_links`` and share the sum.
     """
@@ -118,7 +118,7 @@ def near_directions(vectors: DataFrame) -> DataFrame:
     joined = ids.join(links, "vec_id", "left").join(groups.withColumnRenamed("id", "vec_id"), "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
     return joined.select(
-        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (component == F.col("vec_id")).alias("kept")
+        "vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), component.eqNullSafe(F.col("vec_id")).alias("kept")
     )
 
 

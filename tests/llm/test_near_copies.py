@@ -57,3 +57,11 @@ def test_vectors(spark, monkeypatch, block):
     assert sum(r.n_links for r in got.values()) >= 2 * 0.97 * len(links) > 100
     expected = lowest(unit, links)
     assert np.mean([got[k].component_id == expected[k] for k in unit]) > 0.97
+
+
+def test_vectors_without_ids_or_rows(spark):
+    columns = "vec_id long, embedding array<float>, label int, unit string, filters string"
+    rows = [(None, [1.0, 0.5], 1, "x", "x")] * 2 + [(3, [1.0, 0.5], 1, "x", "x"), (4, [2.0, 1.0], 1, "x", "x")]
+    got = caps.near_directions(spark.createDataFrame(rows, columns)).collect()
+    assert sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in got) == [(0, 0, 0, True)] * 2 + [(3, 1, 3, True), (4, 1, 3, False)]
+    assert caps.near_directions(spark.createDataFrame([], columns)).count() == 0
