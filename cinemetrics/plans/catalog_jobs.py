@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinemetrics import schema
-from cinemetrics.operators import current, films, quality, reports
+from cinemetrics.operators import current, films, listings, quality, reports
 from cinemetrics.operators.positions import number_within
+from cinemetrics.session import fresh_path
 from cinemetrics.sources import catalog, tables
 from cinemetrics.sources.vocabulary import Vocabulary
 
@@ -239,5 +240,21 @@ def catalog_line_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actors who appear together, with the number of films; each film counts once, by its current record."""
-    films_now = current.newest_films(current.film_versions(tables.read_film_lines(spark, data_dir)))
-    return films.costar_pairs(films_now)
+    return films.costar_pairs(newest_films(spark, data_dir))
+
+
+def newest_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current record of every film."""
+    return current.newest_films(current.film_versions(tables.read_film_lines(spark, data_dir)))
+
+
+def same_films(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One id for all listings of a film that the catalog holds under several addresses."""
+    return listings.same_films(newest_films(spark, data_dir))
+
+
+def film_search_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the search index of the catalog to ``path``, by default in the work folder, and read it."""
+    path = path or fresh_path(spark, "film-index")
+    listings.write_index(listings.search_index(newest_films(spark, data_dir)), path)
+    return spark.read.parquet(path)

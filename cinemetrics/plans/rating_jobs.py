@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinemetrics.operators import current, quality, raters, recommend
+from cinemetrics.operators import current, opinions, quality, raters, recommend, related
 from cinemetrics.operators import ratings as ops
 from cinemetrics.sources import ratings, tables
 
@@ -105,5 +105,29 @@ def movie_mean_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The best ``n`` unrated movies for every user, and the prediction for a rating held out of the model."""
-    lines = tables.read_rating_lines(spark, data_dir)
-    return recommend.recommendations(current.newest_ratings(current.rating_versions(lines)), n)
+    return recommend.recommendations(newest_ratings(spark, data_dir), n)
+
+
+def newest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's current rating of each movie."""
+    return current.newest_ratings(current.rating_versions(tables.read_rating_lines(spark, data_dir)))
+
+
+def related_movies(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """For each movie, the n movies whose raters overlap most with its own."""
+    return related.related_movies(newest_ratings(spark, data_dir), n)
+
+
+def weekly_movie_chart(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The n movies rated by most users in each week, with their position in the week before."""
+    return opinions.weekly_chart(rating_records(spark, data_dir), n)
+
+
+def movie_rate_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the opinion of each movie changed most, and its mean rates before and after."""
+    return opinions.rate_shifts(newest_ratings(spark, data_dir))
+
+
+def adjusted_movie_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each movie is rated, once generous and harsh users are allowed for."""
+    return opinions.adjusted_rates(newest_ratings(spark, data_dir))
