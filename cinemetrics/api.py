@@ -71,7 +71,7 @@ def explode_list(df: DataFrame, col: str, sep: str = ",", out: str | None = None
 def keep_genres(tokens: DataFrame, col: str, vocab: Vocabulary | None = None) -> DataFrame:
     """Keep rows whose token in ``col`` is a known genre, at any position; no fallback."""
     v = vocab or Vocabulary.default()
-    return tokens.where(F.col(col).isin(*v.genres))
+    return v.marked(tokens, F.col(col), "genre", "_is").where("_is").drop("_is")
 
 
 def _with_tags(df: DataFrame) -> DataFrame:
@@ -86,14 +86,12 @@ def with_territory(df: DataFrame, vocab: Vocabulary | None = None) -> DataFrame:
 
 def with_release_year(df: DataFrame, vocab: Vocabulary | None = None) -> DataFrame:
     """Add ``release_year``: the second of at least three tags when it is a known year, else the fallback."""
-    v = vocab or Vocabulary.default()
-    return _with_tags(df).withColumn("release_year", F.expr(films.release_year_sql("_t", v))).drop("_t")
+    return films.with_release_year(_with_tags(df), vocab or Vocabulary.default()).drop("_t")
 
 
 def with_feature(df: DataFrame, vocab: Vocabulary | None = None) -> DataFrame:
     """Add ``feature``: the last of at least three tags when it is a known feature, else the fallback."""
-    v = vocab or Vocabulary.default()
-    return _with_tags(df).withColumn("feature", F.expr(films.feature_sql("_t", v))).drop("_t")
+    return films.with_feature(_with_tags(df), vocab or Vocabulary.default()).drop("_t")
 
 
 def with_runtime_bucket(df: DataFrame) -> DataFrame:

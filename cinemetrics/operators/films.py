@@ -23,36 +23,32 @@ def territory_sql(t: str, vocab: Vocabulary) -> str:
     )
 
 
-def release_year_sql(t: str, vocab: Vocabulary) -> str:
-    """Second tag when there are at least three tags and it is a known year; else the fallback."""
-    return (
-        f"IF(size({t}) > 2 AND get({t}, 1) IN ({in_list_sql(vocab.years)}),"
-        f" get({t}, 1), {sql_str(vocab.other)})"
-    )
+def with_release_year(tagged: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Add ``release_year``: the second of at least three tags ``_t`` when it is a known year; else the fallback."""
+    return _with_known(tagged, "get(_t, 1)", vocab, "year", "release_year")
 
 
-def feature_sql(t: str, vocab: Vocabulary) -> str:
-    """Last tag when there are at least three tags and it is a known feature; else the fallback."""
-    last = f"get({t}, size({t}) - 1)"
-    return (
-        f"IF(size({t}) > 2 AND {last} IN ({in_list_sql(vocab.features)}),"
-        f" {last}, {sql_str(vocab.other)})"
-    )
+def with_feature(tagged: DataFrame, vocab: Vocabulary) -> DataFrame:
+    """Add ``feature``: the last of at least three tags ``_t`` when it is a known feature; else the fallback."""
+    return _with_known(tagged, "get(_t, size(_t) - 1)", vocab, "feature", "feature")
+
+
+def _with_known(tagged: DataFrame, place: str, vocab: Vocabulary, kind: str, name: str) -> DataFrame:
+    tag = F.expr(f"IF(size(_t) > 2, {place}, NULL)")
+    return vocab.marked(tagged, tag, kind, "_is").withColumn(name, F.when(F.col("_is"), tag).otherwise(vocab.other)).drop("_is")
 
 
 def genres_sql(t: str, vocab: Vocabulary) -> str:
-    """The tags, at any position, that are known genres; repeats kept."""
-    return f"filter({t}, x -> x IN ({in_list_sql(vocab.genres)}))"
+    """The tags, at any position, that are known genres; repeats kept.  All tags, if the vocabulary is a table."""
+    return t if vocab.table is not None else f"filter({t}, x -> x IN ({in_list_sql(vocab.genres)}))"
 
 
 def with_attributes(records: DataFrame, vocab: Vocabulary) -> DataFrame:
     """Add the tag list, derived labels and numeric popularity to complete film records."""
     staged = records.withColumn("_t", F.expr(tokens_sql("tags")))
-    return staged.select(
+    return with_feature(with_release_year(staged, vocab), vocab).select(
         "*",
         F.expr(territory_sql("_t", vocab)).alias("territory"),
-        F.expr(release_year_sql("_t", vocab)).alias("release_year"),
-        F.expr(feature_sql("_t", vocab)).alias("feature"),
         F.expr(runtime_bucket_sql("play_time")).alias("runtime_bucket"),
         F.expr(popularity_sql("hot")).alias("popularity"),
     )
@@ -82,8 +78,8 @@ def film_credits(records: DataFrame) -> DataFrame:
 def film_genres(records: DataFrame, vocab: Vocabulary) -> DataFrame:
     """One row per genre tag occurrence, with its 1-based position among the tags."""
     tagged = f"transform({tokens_sql('tags')}, (x, i) -> named_struct('position', i + 1, 'genre', x))"
-    kept = f"filter({tagged}, s -> s.genre IN ({in_list_sql(vocab.genres)}))"
-    return records.select("line_id", F.expr(f"inline({kept})"))
+    rows = records.select("line_id", F.expr(f"inline({tagged})"))
+    return vocab.marked(rows, F.col("genre"), "genre", "_is").where("_is").select("line_id", "position", "genre")
 
 
 #: Names of a cast that are paired with as many others at a time.

@@ -60,6 +60,10 @@ def contributions(
             piece = f"IF(popularity IS NULL, CAST(array() AS {PIECE_TYPE}), {piece})"
         pieces.append(piece)
     rows = derived.select(F.expr(f"inline(concat({', '.join(pieces)}))"))
+    by_genre = [r for r in reports if schema.ALL_REPORTS[r][0] == "genre"]
+    if vocab.table is not None and by_genre:
+        of_genre = F.col("report").isin(by_genre)
+        rows = vocab.marked(rows, F.when(of_genre, F.col("name")), "genre", "_is").where(F.col("_is") | ~of_genre).drop("_is")
     return rows.where(F.col("name").isNotNull())
 
 

@@ -195,3 +195,14 @@ def test_credit_and_genre_rows_exact(table_case):
                 want_genres[(r.line_id, i + 1, tag)] += 1
     assert Counter(tuple(x) for x in films.film_credits(records).collect()) == want_credits
     assert Counter(tuple(x) for x in films.film_genres(records, vocab).collect()) == want_genres
+
+
+def test_large_vocabulary(spark, table_case):
+    """A vocabulary of more than 10,000 rows, which is joined, gives what the listed one gives."""
+    records, vocab, _, _ = table_case
+    tags = [("genre", x) for x in vocab.genres] + [("feature", x) for x in vocab.features] + [("year", x) for x in vocab.years]
+    tags += [("other", vocab.other), ("genre", None), ("genre", vocab.genres[0])] + [("genre", f"made-up {i}") for i in range(10_001)]
+    large = Vocabulary.from_table(spark.createDataFrame(tags, "kind STRING, tag STRING"))
+    assert large.table is not None and large.other == vocab.other
+    for operator in (films.film_genres, films.film_attributes, reports.tagged_reports):
+        assert Counter(operator(records, large).collect()) == Counter(operator(records, vocab).collect())
