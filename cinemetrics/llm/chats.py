@@ -52,7 +52,7 @@ def formatted(turns: DataFrame) -> DataFrame:
 
     ``loss`` lists the start and end byte of each text that is learned.  Turns follow their numbers,
     null first; equal numbers follow role and text, and repeated rows are repeated turns.  Null roles
-    and texts are empty.  A conversation may be longer than a batch: its parts are joined as they come.
+    and texts are empty.  Turns with a null ``conv_id`` make one conversation.  A conversation may be longer than a batch: its parts are joined as they come.
     """
     schema = "conv_id long, formatted string, loss array<struct<start:long,end:long>>"
 
@@ -62,19 +62,21 @@ def formatted(turns: DataFrame) -> DataFrame:
         def told() -> pa.RecordBatch:
             loss = [{"start": a, "end": b} for a, b in spans]
             kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-            return pa.record_batch({"conv_id": pa.array([held]), "formatted": pa.array([b"".join(texts).decode()]), "loss": pa.array([loss], kind)})
+            return pa.record_batch({"conv_id": pa.array(held, pa.int64()), "formatted": pa.array([b"".join(texts).decode()]), "loss": pa.array([loss], kind)})
 
         for batch in batches:
             for part in words.slices(batch, "text"):
                 escape = lambda name: pc.replace_substring_regex(part.column(name).fill_null(""), CONTROL, r"\1\\\2\3")
                 data, starts, ends = assembled([OPEN, escape("role"), CLOSE, escape("text"), END], len(part))
-                ids, learned = part.column("conv_id").to_numpy(), pc.equal(part.column("role"), LEARNED).fill_null(False).to_pylist()
-                edges = np.r_[0, np.flatnonzero(ids[1:] != ids[:-1]) + 1, len(ids)]
+                ids, learned = part.column("conv_id"), pc.equal(part.column("role"), LEARNED).fill_null(False).to_pylist()
+                known, numbers = ids.is_valid().to_numpy(False), ids.fill_null(0).to_numpy()
+                edges = np.r_[0, np.flatnonzero((numbers[1:] != numbers[:-1]) | (known[1:] != known[:-1])) + 1, len(ids)]
                 for a, b in zip(edges[:-1], edges[1:], strict=True):
-                    if held is not None and held != ids[a]:
+                    this = [ids[a].as_py()]
+                    if held is not None and held != this:
                         yield told()
                         texts, spans, size = [], [], 0
-                    held, origin = int(ids[a]), starts[a, 0] - size
+                    held, origin = this, starts[a, 0] - size
                     texts.append(data[starts[a, 0] : ends[b - 1]].tobytes())
                     spans += [(int(starts[k, 3] - origin), int(starts[k, 4] - origin)) for k in range(a, b) if learned[k]]
                     size += len(texts[-1])
