@@ -3,8 +3,10 @@
 import itertools
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from cinemetrics.llm import caps, shingles
@@ -48,15 +50,29 @@ def test_vectors(spark, monkeypatch, block):
     rng = np.random.default_rng(3)
     centre = rng.normal(size=(12, 32))
     rows = [(k, (centre[k % 12] + rng.normal(size=32) * 0.12).tolist(), int(k % 12 % 3)) for k in range(200)]
+    rows += [(k, rows[5][1], rows[5][2]) for k in range(200, 230)]  # exact copies
     unit = {k: np.array(v) / np.linalg.norm(v) for k, v, _ in rows}
     links = [(a[0], b[0]) for a, b in itertools.combinations(rows, 2) if a[2] == b[2] and unit[a[0]] @ unit[b[0]] >= 0.98]
     odd = [(900, None, 1), (901, [0.0] * 32, 1), (902, [float("nan")] * 32, 1), (903, rows[0][1], None), (904, [], 0), (905, [1.0, None], 0)]
     vectors = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>, label int")
     got = {r.vec_id: r for r in caps.near_directions(vectors).collect()}
-    assert len(got) == 206 and all(got[k].n_links == 0 and got[k].kept for k in range(900, 906))
-    assert sum(r.n_links for r in got.values()) >= 2 * 0.97 * len(links) > 100
-    expected = lowest(unit, links)
-    assert np.mean([got[k].component_id == expected[k] for k in unit]) > 0.97
+    assert len(got) == 236 and all(got[k].n_links == 0 and got[k].kept for k in range(900, 906))
+    expected, count = lowest(unit, links), Counter(itertools.chain(*links))
+    assert len(links) > 50 and all((got[k].n_links, got[k].component_id) == (count[k], expected[k]) for k in unit)
+
+
+@pytest.mark.parametrize(("dimensions", "codewords"), [(64, 4), (64, 40), (7, 9), (1, 4)])
+def test_linked_vectors_meet_once(dimensions, codewords):
+    """Of two vectors at the very bound, the one nearer to its home meets the other there."""
+    rng = np.random.default_rng(5)
+    one = caps.units(pd.Series(list(rng.normal(size=(2000, dimensions)))))
+    aside = rng.normal(size=one.shape)
+    aside -= (aside * one).sum(axis=1, keepdims=True) * one
+    aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-9)
+    other = one * 0.98 + aside * np.sqrt(1 - 0.98**2) if dimensions > 1 else one
+    (near, home, *visits), (far, away, *visited) = (caps.decoded(x, codewords) for x in (one, other))
+    here, there = set(zip(*visits, strict=True)), set(zip(*visited, strict=True))
+    assert all((k, home[k]) in there if near[k] >= far[k] else (k, away[k]) in here for k in range(len(one)))
 
 
 def test_vectors_without_ids_or_rows(spark):
