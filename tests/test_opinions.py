@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from cinemetrics.operators import opinions, related
+from cinemetrics.session import materialize
 
 CURRENT = "uid INT, movie STRING, rate DOUBLE, rated_at BIGINT, line_id BIGINT"
 
@@ -104,6 +105,21 @@ def test_related_movies(spark, rows, monkeypatch, limits):
     assert {tuple(r)[:4] for r in got} == expected and len(got) == len(expected)
 
 
+def test_related_movies_write_no_pairs(spark, monkeypatch):
+    """Three users rated the same sixty movies: 180 ratings, but 1,770 pairs of movies."""
+    written = []
+
+    def counted(df, kind):
+        written.append(materialize(df, kind))
+        return written[-1]
+
+    monkeypatch.setattr(related, "materialize", counted)
+    rated = spark.createDataFrame([(u, f"m{m:02}", 3.0, 1, 60 * u + m) for u in range(3) for m in range(60)], CURRENT)
+    got = related.related_movies(rated, 2).where("movie = 'm01'").sort("position").collect()
+    assert [(r.related, r.users) for r in got] == [("m00", 3), ("m02", 3)]
+    assert max(df.count() for df in written) <= 180
+
+
 def test_no_ratings(spark):
     none = spark.createDataFrame([], CURRENT)
     for operator in (opinions.rate_shifts, opinions.adjusted_rates, related.related_movies):
