@@ -12,11 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cinemetrics import schema
 from cinemetrics.operators import reports
-from cinemetrics.schema import LANDED_LINE_SCHEMA
 from cinemetrics.sinks.folded import FoldedTable
 from cinemetrics.sources import catalog
 from cinemetrics.sources.vocabulary import Vocabulary
-from cinemetrics.streaming.ratings import rejects_table
+from cinemetrics.streaming.ratings import landed_line_stream, rejects_table
 
 
 def reports_table(root: str) -> FoldedTable:
@@ -28,13 +27,9 @@ def reports_table(root: str) -> FoldedTable:
     return FoldedTable(f"{root}/reports", "name STRING, n BIGINT, s DECIMAL(38,0), report STRING", fold, ("report",))
 
 
-def catalog_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed catalog lines (Parquet files in ``landing_dir``) as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def catalog_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed catalog lines as a stream; see :func:`~cinemetrics.streaming.ratings.landed_line_stream`."""
+    return landed_line_stream(spark, landing_dir, files_per_batch)
 
 
 def start_catalog_stream(

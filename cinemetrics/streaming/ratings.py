@@ -16,6 +16,8 @@ from cinemetrics.schema import LANDED_LINE_SCHEMA
 from cinemetrics.sinks.folded import FoldedTable
 from cinemetrics.sources import ratings
 
+#: Compressed size of the files that one batch takes.
+BATCH_BYTES = 512 << 20
 REJECTS = "line_id BIGINT, src_file STRING, line_no INT, line STRING, reason STRING"
 
 
@@ -48,13 +50,19 @@ def utc_hour(ts: str):
     return F.expr(f"timestamp_seconds(floor(unix_seconds({ts}) / 3600) * 3600)")
 
 
-def rating_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Landed rating lines (Parquet files in ``landing_dir``) as a stream, oldest files first."""
-    return (
-        spark.readStream.schema(LANDED_LINE_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(landing_dir)
-    )
+def landed_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed lines (Parquet files in ``landing_dir``) as a stream, oldest files first.
+
+    A batch takes as many files as make up ``BATCH_BYTES``, so that all cores share its work and the number of
+    batches does not follow that of the files; ``files_per_batch`` limits their number instead.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    return spark.readStream.schema(LANDED_LINE_SCHEMA).option(*limit).parquet(landing_dir)
+
+
+def rating_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Landed rating lines as a stream; see :func:`landed_line_stream`."""
+    return landed_line_stream(spark, landing_dir, files_per_batch)
 
 
 def start_rating_stream(

@@ -76,3 +76,12 @@ def test_a_batch_that_stops_part_way_runs_again(spark, data_root, tmp_path, monk
     assert _bag(rating_stream.user_rating_counts_view(spark, out)) == _bag(ops.user_rating_counts(records))
     assert _bag(rating_stream.top_ratings_per_user_view(spark, out)) == _bag(ops.top_ratings_per_user(records))
     assert len(rating_stream.users_table(out).live(spark)) == 1
+
+
+def test_small_files_make_one_batch(spark, data_root, tmp_path):
+    lines = tables.read_table(spark, f"{data_root}/sf0.001", "rating_lines")
+    landing, out, chk = (str(tmp_path / k) for k in ("landing", "out", "chk"))
+    lines.repartition(6).write.parquet(landing)
+    rating_stream.start_rating_stream(rating_stream.rating_line_stream(spark, landing), out, chk).awaitTermination()
+    assert [(s.first, s.last) for s in rating_stream.users_table(out).live(spark)] == [(0, 0)]
+    assert rating_stream.hourly_arrivals_view(spark, out).agg(F.sum("lines")).first()[0] == lines.count()
