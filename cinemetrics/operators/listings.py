@@ -14,6 +14,8 @@ SEARCHED = ("name", "alias", "director", "stars", "tags", "short_desc", "descrip
 RUN = r"\p{IsHan}+|[\p{L}\p{Nd}&&[^\p{IsHan}]][\p{L}\p{Nd}\p{M}&&[^\p{IsHan}]]*"
 #: How soon more occurrences stop adding weight, and how far long films are held back.
 SATURATION, LENGTH = 1.2, 0.75
+#: Rows of an index that one task sorts, and the most films with a term whose rows may all meet in one task.
+ROWS, FILMS = 500_000, 100_000
 
 
 def same_films(films: DataFrame) -> DataFrame:
@@ -53,19 +55,36 @@ def film_terms(films: DataFrame) -> DataFrame:
     return films.select("play_url", runs.alias("runs")).select("play_url", F.expr(terms).alias("terms"))
 
 
+def term_counts(listed: DataFrame) -> DataFrame:
+    """``play_url, length, held``: the different terms of each film, and how often each occurs in it."""
+    ordered = listed.select("play_url", F.size("terms").alias("length"), F.sort_array("terms").alias("terms"))
+    first = "filter(sequence(1, length), i -> i = 1 OR terms[i - 1] <> terms[i - 2])"
+    ordered = ordered.withColumn("first", F.expr(f"IF(length > 0, {first}, CAST(array() AS ARRAY<INT>))"))
+    held = "transform(first, (i, k) -> struct(terms[i - 1] AS term, CAST(coalesce(get(first, k + 1), length + 1) - i AS BIGINT) AS occurrences))"
+    return ordered.select("play_url", "length", F.expr(held).alias("held"))
+
+
 def search_index(films: DataFrame) -> DataFrame:
-    """``(term, play_url, occurrences, weight)``: which films hold a term, and how much it says about each (BM25)."""
-    listed = materialize(film_terms(films), "terms")
-    count, mean = listed.agg(F.count(F.lit(1)), F.avg(F.size("terms"))).first()
-    held = listed.select("play_url", F.size("terms").alias("length"), F.explode("terms").alias("term"))
-    held = materialize(held.groupBy("term", "play_url").agg(F.count(F.lit(1)).alias("occurrences"), F.first("length").alias("length")), "terms")
-    films_with = held.groupBy("term").agg(F.count(F.lit(1)).alias("n"))
+    """``(term, play_url, occurrences, weight)``: which films hold a term, and how much it says about each (BM25).
+
+    ``films`` has one record per film.  Very common terms are few, so their numbers of films go to every task;
+    the rows of the others meet theirs in as many tasks as there are rows for.
+    """
+    listed = materialize(term_counts(film_terms(films)), "terms")
+    count, mean, rows = listed.agg(F.count(F.lit(1)), F.avg("length"), F.sum(F.size("held"))).first()
+    held = listed.select("play_url", "length", F.inline("held"))
+    films_with = materialize(held.groupBy("term").agg(F.count(F.lit(1)).alias("n")), "films-with")
+    many = F.col("n") > max(FILMS, (rows or 0) // FILMS)
+    common, parts = F.broadcast(films_with.where(many)), 1 + (rows or 0) // ROWS
+    rare = held.join(common, "term", "left_anti").repartition(parts, "term").join(films_with.where(~many).repartition(parts, "term"), "term")
     rarity = F.log(1 + (F.lit(count) - F.col("n") + 0.5) / (F.col("n") + 0.5))
     restraint = SATURATION * (1 - LENGTH + LENGTH * F.col("length") / F.lit(mean or 1.0))
     weight = rarity * (SATURATION + 1) * F.col("occurrences") / (F.col("occurrences") + restraint)
-    return held.join(films_with, "term").select("term", "play_url", "occurrences", weight.alias("weight"))
+    weighed = held.join(common, "term").unionByName(rare)
+    return materialize(weighed.select("term", "play_url", "occurrences", weight.alias("weight")), "index")
 
 
 def write_index(index: DataFrame, path: str) -> None:
     """Write a search index in order of its terms, so that a look-up of one reads a small part of one file."""
-    index.repartitionByRange("term", "play_url").sortWithinPartitions("term", "play_url").write.parquet(path)
+    parts = 1 + index.count() // ROWS
+    index.repartitionByRange(parts, "term", "play_url").sortWithinPartitions("term", "play_url").write.parquet(path)

@@ -7,6 +7,8 @@ import random
 import unicodedata
 from collections import Counter
 
+import pytest
+
 from cinemetrics.operators import listings
 
 FIELDS = ("play_url", *listings.SEARCHED)
@@ -53,7 +55,11 @@ def terms(text):
     return found
 
 
-def test_search_index(spark, tmp_path):
+@pytest.mark.parametrize("limits", [(500_000, 100_000), (3, 1)])
+def test_search_index(spark, tmp_path, monkeypatch, limits):
+    """The same index whether terms are rare or common, in one file or in many."""
+    monkeypatch.setattr(listings, "ROWS", limits[0])
+    monkeypatch.setattr(listings, "FILMS", limits[1])
     rows = [
         {"play_url": "a", "name": "大话西游", "alias": "A Chinese Odyssey 2", "stars": "周星驰,吴孟达", "description": "爱 love爱情 𠮷野家"},
         {"play_url": "b", "name": "西游", "alias": "Été été ́x ½", "tags": "西游,西游", "description": "love, LOVE don't"},
