@@ -32,13 +32,13 @@ FOLDS, HELD_OUT = 7, 2
 #: Slots for contexts of each order; contexts of two and three letters share theirs by hash.
 SLOTS = (1, 256, 1 << 13, 1 << 13)
 STARTS = np.r_[0, np.cumsum(SLOTS)] * 256
-#: Documents that the weights of the letter orders are learned on.
-SAMPLE = 400
 BUCKETS = 24
 #: Bytes of text in one slice, and those whose words and pairs make one block of counts.
 SLICE, BLOCK_BYTES = 4 << 20, 16 << 20
 #: Letter counts travel in pieces of this many cells.
 PIECE = 1 << 18
+#: Different runs of four letters are counted in this many parts, numbered downwards from the first.
+PARTS, FIRST_PART = 64, -1000
 #: Steps of the natural logarithm by which a pair's estimate exceeds the word's own; step 0 is for unseen pairs.
 STEPS, STEP, LOWEST = 2730, 0.015, -10.0
 #: Stands for the end of a text, and for what is before its first word; no word has this byte.
@@ -51,17 +51,28 @@ class Spelling:
     weights: np.ndarray  # order, bucket of the context's frequency
 
 
-def spelled(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cells of ``Spelling.counts``, by order, for each letter of the words and the space after each; and first letters."""
+def letter_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each letter of the words, and the space after each, with the three before it in higher bytes; and first letters."""
     sizes = ends - starts + 1
     first = (np.cumsum(sizes) - sizes).astype(np.int64)
     place = np.arange(sizes.sum()) - np.repeat(first, sizes)
     last = place == np.repeat(sizes - 1, sizes)
     letters = np.where(last, 32, data[np.minimum(np.repeat(starts, sizes) + place, max(len(data) - 1, 0))]).astype(np.int64)
-    before = [np.where(place >= k, np.roll(letters, k), 0) for k in (1, 2, 3)]
+    return letters | sum(np.where(place >= k, np.roll(letters, k), 0) << 8 * k for k in (1, 2, 3)), first
+
+
+def letter_cells(run: np.ndarray) -> np.ndarray:
+    """Cells of ``Spelling.counts``, by order, for the last letter of each run of four."""
+    letters, *before = (run >> 8 * k & 255 for k in range(4))
     two = before[0] << 8 | before[1]
     slots = [np.zeros_like(letters), before[0], two * 40503 % 65521 % SLOTS[2], (two << 8 | before[2]) * 2654435761 % 4294967291 % SLOTS[3]]
-    return np.stack([STARTS[k] + slot * 256 + letters for k, slot in enumerate(slots)]), first
+    return np.stack([STARTS[k] + slot * 256 + letters for k, slot in enumerate(slots)])
+
+
+def added(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys and their summed counts."""
+    key, back = np.unique(np.concatenate(keys), return_inverse=True)
+    return key, np.bincount(back, np.concatenate(counts), len(key)).astype(np.int64)
 
 
 def estimates(cells: np.ndarray, counts: np.ndarray, totals: np.ndarray, deleted: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -79,23 +90,40 @@ def mixture(likely: np.ndarray, buckets: np.ndarray, weights: np.ndarray) -> np.
     return total
 
 
-def learned(cells: np.ndarray, counts: np.ndarray) -> Spelling:
-    """Learn the weights of each order by expectation-maximisation, with each letter's own occurrence deleted."""
-    totals = counts.reshape(-1, 256).sum(axis=1)
-    likely, buckets = estimates(cells, counts, totals, deleted=1)
-    weights, below = np.full((len(SLOTS), BUCKETS), 0.5), np.full(cells.shape[1], 1 / 256)
+def spelling_model(runs: DataFrame, counts: np.ndarray) -> Spelling:
+    """Learn the weights of each order by expectation-maximisation, with each letter's own occurrence deleted.
+
+    ``runs`` has the runs of four letters of all training words as ``keys``, with their number as ``totals``.
+    """
+    context = runs.sparkSession.sparkContext
+    shared = context.broadcast((counts, counts.reshape(-1, 256).sum(axis=1)))
+    weights = np.full((len(SLOTS), BUCKETS), 0.5)
     for order in range(len(SLOTS)):
-        number = np.bincount(buckets[order], minlength=BUCKETS)
-        for _ in range(20):
-            weight = weights[order][buckets[order]]
-            part = weight * likely[order]
-            share = np.bincount(buckets[order], part / (part + (1 - weight) * below), BUCKETS)
-            weights[order] = np.clip((share + 0.5) / (number + 1), 0.001, 0.999)
-        weight = weights[order][buckets[order]]
-        below = weight * likely[order] + (1 - weight) * below
+
+        def told(batches: Iterator[pa.RecordBatch], order: int = order, weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            number = np.zeros(BUCKETS * STEPS, np.int64)
+            for batch in batches:
+                for keys, totals in zip(batch.column("keys"), batch.column("totals"), strict=True):
+                    likely, buckets = estimates(letter_cells(unpacked(keys.as_py(), np.int64)), *shared.value, deleted=1)
+                    excess = likely[order] / mixture(likely[:order], buckets[:order], weights)
+                    step = np.clip(np.rint((np.log(np.maximum(excess, 1e-9)) - LOWEST) / STEP) + 1, 1, STEPS - 1).astype(np.int64)
+                    cell = buckets[order] * STEPS + np.where(excess > 0, step, 0)
+                    number += np.bincount(cell, unpacked(totals.as_py(), np.int64), len(number)).astype(np.int64)
+            some = np.flatnonzero(number)
+            yield pa.record_batch([pa.array(some), pa.array(number[some])], ["cell", "n"])
+
+        weights[order] = pair_weights(cell_sums(runs.select("keys", "totals").mapInArrow(told, "cell long, n long")))
     return Spelling(counts, weights)
 
 
+def cell_sums(cells: DataFrame) -> np.ndarray:
+    """``n`` summed for each ``cell``."""
+    number = np.zeros(BUCKETS * STEPS)
+    for r in cells.groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        number[r.cell] = r.n
+    return number
+
+
 def packed(values: np.ndarray) -> bytes:
     """Integers byte by byte, the lowest bytes first, and compressed: high bytes are mostly alike."""
     data = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
@@ -125,8 +153,8 @@ class Grams:
         own, out = self.words != END, np.full(len(self.words), -1.0)
         if own.any():
             order = np.argsort(self.spans[0][own])
-            cells, first = spelled(self.data, *(x[own][order] for x in self.spans))
-            letter = mixture(*estimates(cells, model.counts, model.counts.reshape(-1, 256).sum(axis=1)), model.weights)
+            run, first = letter_runs(self.data, *(x[own][order] for x in self.spans))
+            letter = mixture(*estimates(letter_cells(run), model.counts, model.counts.reshape(-1, 256).sum(axis=1)), model.weights)
             out[np.flatnonzero(own)[order]] = np.add.reduceat(np.log10(letter), first)
         return out
 
@@ -159,12 +187,13 @@ def by_block(keys: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray, np.
 def corpus_counts(texts: DataFrame, blocks: int) -> DataFrame:
     """``slice, block, totals`` for the words and pairs of each slice, counted over the rows not ``held``.
 
-    Blocks below 0 hold letter n-grams.  One row of each other block also has ``tokens, kinds, once``:
+    Blocks below 0 hold letter n-grams, and from ``FIRST_PART`` down runs of four letters as ``keys``.  One row of each other block also has ``tokens, kinds, once``:
     words, different words, and those that occur once.  Within a block keys are told apart by 40 bits.
     """
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters = np.zeros(STARTS[-1], np.int64)
+        run, often = np.zeros((2, 0), np.int64)
 
         def told(name: int, block: list[int], keys: list[bytes], counts: list[bytes]) -> pa.RecordBatch:
             columns = [pa.array([name] * len(block), pa.int64()), pa.array(block, pa.int64()), pa.array(keys, pa.binary()), pa.array(counts, pa.binary())]
@@ -177,9 +206,10 @@ def corpus_counts(texts: DataFrame, blocks: int) -> DataFrame:
             own = np.flatnonzero((found.words != END) & (number[0] > 0))
             own = own[np.argsort(found.spans[0][own])]
             if len(own):
-                cells, first = spelled(found.data, *(x[own] for x in found.spans))
-                times = np.repeat(number[0][own], np.diff(np.r_[first, cells.shape[1]]))
-                for order, cell in enumerate(cells):
+                letter, first = letter_runs(found.data, *(x[own] for x in found.spans))
+                letter, times = added([letter], [np.repeat(number[0][own], np.diff(np.r_[first, len(letter)]))])
+                run, often = added([run, letter], [often, times])
+                for order, cell in enumerate(letter_cells(letter)):
                     sums = np.bincount(cell - STARTS[order], times, SLOTS[order] * 256)
                     letters[STARTS[order] : STARTS[order + 1]] += sums.astype(np.int64)
             keys, counts = np.r_[found.words, found.pairs], np.concatenate(number).astype(np.uint32)
@@ -190,24 +220,31 @@ def corpus_counts(texts: DataFrame, blocks: int) -> DataFrame:
         for at in range(0, len(letters), PIECE):
             if letters[at : at + PIECE].any():
                 yield told(-1, [-1 - at // PIECE], [None], [packed(letters[at : at + PIECE])])
+        part = run * 40503 % 65521 % PARTS
+        for k in np.unique(part):
+            yield told(-1, [FIRST_PART - int(k)], [packed(run[part == k])], [packed(often[part == k])])
 
     def summed(block: pa.Table) -> pa.Table:
         number, names = block.column("block")[0].as_py(), block.column("slice")
-        counts = block.column("counts").to_pylist()
-        if number < 0:
+        counts, keys = block.column("counts").to_pylist(), None
+        if number <= FIRST_PART:
+            key, total = added([unpacked(x.as_py(), np.int64) for x in block.column("keys")], [unpacked(x, np.int64) for x in counts])
+            totals, names, stats, keys = [packed(total)], pa.array([-1], pa.int64()), (0, 0, 0), packed(key)
+        elif number < 0:
             totals, names, stats = [packed(sum(unpacked(x, np.int64) for x in counts))], pa.array([-1], pa.int64()), (0, 0, 0)
         else:
-            keys = [unpacked(x.as_py(), np.uint64) for x in block.column("keys")]
-            key, back = np.unique(np.concatenate(keys), return_inverse=True)
+            asked = [unpacked(x.as_py(), np.uint64) for x in block.column("keys")]
+            key, back = np.unique(np.concatenate(asked), return_inverse=True)
             total = np.bincount(back, np.concatenate([unpacked(x, np.uint32) for x in counts]), len(key)).astype(np.int64)
-            totals = [packed(x) for x in np.split(total[back], np.cumsum([len(x) for x in keys])[:-1])]
+            totals = [packed(x) for x in np.split(total[back], np.cumsum([len(x) for x in asked])[:-1])]
             word = total[key < np.uint64(1 << 39)]
             stats = word.sum(), (word > 0).sum(), (word == 1).sum()
         rest = [pa.array(np.r_[x, np.zeros(len(totals) - 1)].astype(np.int64)) for x in stats]
-        return pa.table([names, pa.array([number] * len(totals), pa.int64()), pa.array(totals, pa.binary()), *rest], ["slice", "block", "totals", "tokens", "kinds", "once"])
+        columns = [names, pa.array([number] * len(totals), pa.int64()), pa.array([keys] * len(totals), pa.binary()), pa.array(totals, pa.binary()), *rest]
+        return pa.table(columns, ["slice", "block", "keys", "totals", "tokens", "kinds", "once"])
 
     asked = texts.select("row", "held", "text").mapInArrow(counted, "slice long, block long, keys binary, counts binary")
-    return asked.groupBy("block").applyInArrow(summed, "slice long, block long, totals binary, tokens long, kinds long, once long")
+    return asked.groupBy("block").applyInArrow(summed, "slice long, block long, keys binary, totals binary, tokens long, kinds long, once long")
 
 
 def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -245,7 +282,6 @@ def scored(docs: DataFrame) -> DataFrame:
     ``base_score`` sums the base-10 logarithms of word frequencies with one added, ``score`` those of this model.
     Rows that repeat an id are scored each.
     """
-    spark = docs.sparkSession
     held = fold("doc_id", FOLDS) == HELD_OUT
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), held.alias("held"), "text")
     blocks = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES
@@ -254,15 +290,10 @@ def scored(docs: DataFrame) -> DataFrame:
     tokens, new = sums.n or 0, ((sums.once or 0) + 1) / ((sums.n or 0) + 2)  # words that occur nowhere else are new
     floor = tokens + (sums.v or 0) + 1
     letters = np.zeros(STARTS[-1])
-    for piece in counts.where("block < 0").select("block", "totals").toLocalIterator():
+    for piece in counts.where(f"block < 0 AND block > {FIRST_PART}").select("block", "totals").toLocalIterator():
         at = (-1 - piece.block) * PIECE
         letters[at : at + PIECE] = unpacked(piece.totals, np.int64)
-    train = docs.where(~held)
-    chosen = train.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
-    sample = [r.text for r in train.join(F.broadcast(chosen.distinct()), "doc_id").sort("doc_id", "text").select("text").collect()]
-    data, offsets = words.text_bytes(pa.array(sample, pa.string()))
-    starts, ends, _ = words.word_spans(data, offsets)
-    spelling = spark.sparkContext.broadcast(learned(spelled(words.LOWER[data], starts, ends)[0], letters))
+    spelling = docs.sparkSession.sparkContext.broadcast(spelling_model(counts.where(f"block <= {FIRST_PART}"), letters))
 
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, part in runs(batches):
@@ -306,10 +337,7 @@ def scored(docs: DataFrame) -> DataFrame:
     weighed_slices = cut(
         sliced.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(weighed, "doc_ids array<long>, sums array<double>, cells binary, learn binary")
     )
-    number = np.zeros(BUCKETS * STEPS)
-    for r in weighed_slices.select("learn").mapInArrow(gathered, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).collect():
-        number[r.cell] = r.n
-    weights = pair_weights(number)[:, None]
+    weights = pair_weights(cell_sums(weighed_slices.select("learn").mapInArrow(gathered, "cell long, n long")))[:, None]
     gains = np.log10(1 - weights + weights * np.r_[0, np.exp(LOWEST + STEP * np.arange(STEPS - 1))]).ravel()
 
     def finished(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,7 +6,9 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetrics.llm import scoring
 
@@ -54,3 +56,37 @@ def test_word_order_counts(spark):
     # Two equally likely words follow each; alone, each word is one of forty.
     assert all(max(x) > -60 * math.log10(2.6) and min(x) < -60 * math.log10(30) for x in scores.values())
     assert scoring.scored(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_spelling_is_learned_from_all_training_texts(spark):
+    """The last of 1,000 texts counts like the first; they fit as well as weights learned letter by letter."""
+    rng = random.Random(5)
+    rows = [(k, k % 4 == 0, " ".join("".join(rng.choices("abcdeé", [9, 5, 3, 2, 1, 1], k=rng.randint(1, 6))) for _ in range(8))) for k in range(1000)]
+    counts = scoring.corpus_counts(spark.createDataFrame(rows, "row long, held boolean, text string"), 2).cache()
+    runs = counts.where(F.col("block") <= scoring.FIRST_PART)
+    found = Counter()
+    for r in runs.collect():
+        found.update(dict(zip(scoring.unpacked(r.keys, np.int64).tolist(), scoring.unpacked(r.totals, np.int64).tolist(), strict=True)))
+    expected = Counter()
+    for word in (w.encode() + b" " for _, held, text in rows if not held for w in text.split()):
+        padded = bytes(3) + word
+        expected.update(int.from_bytes(padded[k : k + 4], "big") for k in range(len(word)))
+    assert found == expected
+
+    key, number = (np.array(x) for x in zip(*sorted(expected.items()), strict=True))
+    cells = scoring.letter_cells(key)
+    letters = np.bincount(cells.ravel(), np.tile(number, 4), scoring.STARTS[-1])
+    likely, buckets = scoring.estimates(cells, letters, letters.reshape(-1, 256).sum(axis=1), deleted=1)
+    learned, weights, below = scoring.spelling_model(runs, letters).weights, np.full((4, scoring.BUCKETS), 0.5), np.full(len(key), 1 / 256)
+    for order in range(4):
+        for bucket in np.unique(buckets[order]):
+            of, weight = buckets[order] == bucket, 0.5
+            for _ in range(100):
+                part = weight * likely[order][of]
+                share = (number[of] * part / (part + (1 - weight) * below[of])).sum()
+                weight = np.clip((share + 0.5) / (number[of].sum() + 1), 1e-6, 0.999)
+            weights[order][bucket] = weight
+        below = scoring.mixture(likely[: order + 1], buckets[: order + 1], weights)
+    # The weights are those that make the training letters likeliest; an order that adds little may have others.
+    fit = lambda chance: np.average(np.log(chance), weights=number)
+    assert fit(scoring.mixture(likely, buckets, learned)) == pytest.approx(fit(below), abs=2e-4)
