@@ -6,6 +6,9 @@ their factors (alternating least squares).  Users and movies with few ratings st
 
 from __future__ import annotations
 
+import functools
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
@@ -22,6 +25,10 @@ PRIOR = 25
 RANK, RESTRAINT, PART = 8, 0.25, 0.5
 #: Users and movies whose predictions one task computes at a time.
 USERS, MOVIES = 8192, 4096
+#: How many times as many movies are searched for the users that are not done.
+FURTHER = 16
+#: Users are searched together when their tastes are about as far from the usual one: by steps of a tenth, from a least distance.
+STEP, NEAREST = 1.1, 0.01
 FOUND = "uid int, movie_no int, predicted double"
 
 
@@ -76,6 +83,7 @@ def best_unrated(n: int):
         movies = movies.sort_by("movie_no")
         tastes, traits = (np.stack(t["vector"].to_numpy()) for t in (known, movies))
         rated = users.filter(pa.compute.is_null(users["vector"])).sort_by("uid")
+        rated = rated.filter(pa.array(np.isin(rated["movie_no"].to_numpy(), numbers)))
         row, column = np.searchsorted(uids, rated["uid"].to_numpy()), np.searchsorted(numbers, rated["movie_no"].to_numpy())
         found = []
         for at in range(0, len(uids), 512):
@@ -91,6 +99,61 @@ def best_unrated(n: int):
     return searched
 
 
+def product(a: Column | str, b: Column | str) -> Column:
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def usual(vectors: DataFrame) -> Column:
+    """The mean of all vectors."""
+    size = len(vectors.first().vector)
+    return F.array(*map(F.lit, vectors.agg(*[F.avg(F.col("vector")[i]) for i in range(size)]).first()))
+
+
+def best_movies(tastes: DataFrame, traits: DataFrame, rated: DataFrame, n: int) -> DataFrame:
+    """``(uid, movie_no, predicted, position)``: the ``n`` unrated movies with the highest predicted rates of every user.
+
+    A prediction is at most that of the usual taste, plus how far the user's taste is from it times how far the
+    movie's traits are from the usual ones.  Movies with a high bound are searched first.  A user is done when no
+    bound of the other movies exceeds the ``n``-th best rate found; the rest go on with more movies, and with all in
+    the end.  So the result is exact, while most users meet few movies.
+    """
+    count, most = traits.count(), MOVIES
+    if not count or tastes.isEmpty():
+        return tastes.sparkSession.createDataFrame([], f"{FOUND}, position int")
+    taste, trait = usual(tastes), usual(traits)
+    apart = F.zip_with("vector", taste, lambda x, y: x - y)
+    step = F.ceil(F.log(F.greatest(F.sqrt(product(apart, apart)), F.lit(NEAREST))) / math.log(STEP) + 1e-6).cast("int")
+    left = materialize(tastes.select("uid", "vector", product("vector", trait).alias("level"), step.alias("step")), "left")
+    movies = traits.select("movie_no", "vector", F.zip_with("vector", trait, lambda x, y: x - y).alias("apart"))
+    movies = movies.select("movie_no", "vector", product("apart", taste).alias("above"), F.sqrt(product("apart", "apart")).alias("far"))
+    no_vector, no_movie = F.lit(None).cast("array<double>").alias("vector"), F.lit(None).cast("int").alias("movie_no")
+    bound, done = F.col("above") + F.pow(F.lit(STEP), "step") * F.col("far"), []
+    while True:
+        steps = left.groupBy("step").agg(F.ceil(F.count(F.lit(1)) / USERS).cast("int").alias("blocks"))
+        cut = F.percentile_approx(bound, 1 - most / count, 10_000) if most < count else F.lit(-math.inf)
+        steps = materialize(movies.crossJoin(F.broadcast(steps)).groupBy("step", "blocks").agg(cut.alias("cut")), "steps")
+        movie_blocks = -(-min(most, count) // MOVIES)
+        movie_block = F.pmod("movie_no", F.lit(movie_blocks)).alias("movies")
+        users = left.join(F.broadcast(steps), "step").withColumn("users", F.pmod(F.xxhash64("uid"), F.col("blocks")).cast("int"))
+        asked = users.select("step", "users", F.explode(F.sequence(F.lit(0), F.lit(movie_blocks - 1))).alias("movies"), "uid", no_movie, "vector")
+        asked = asked.union(rated.join(users.select("uid", "step", "users"), "uid").select("step", "users", movie_block, "uid", "movie_no", no_vector))
+        offered = movies.crossJoin(F.broadcast(steps)).where(bound >= F.col("cut"))
+        offered = offered.select("step", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("users"), movie_block, "movie_no", "vector")
+        keys = ["step", "users", "movies"]
+        found = asked.groupBy(*keys).cogroup(offered.groupBy(*keys)).applyInArrow(best_unrated(n), FOUND)
+        place = F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("predicted"), "movie_no"))
+        found = materialize(found.withColumn("position", place).where(F.col("position") <= n), "found")
+        if most >= count:
+            return functools.reduce(DataFrame.union, done, found)
+        sure = found.where(F.col("position") == n).join(users.select("uid", "level", "cut"), "uid")
+        sure = sure.where(F.col("predicted") > F.col("level") + F.col("cut") + 1e-9).select("uid")
+        done.append(found.join(sure, "uid", "left_semi"))
+        left = materialize(left.join(sure, "uid", "left_anti"), "left")
+        if left.isEmpty():
+            return functools.reduce(DataFrame.union, done)
+        most *= FURTHER
+
+
 def recommendations(current: DataFrame, n: int = 10) -> DataFrame:
     """``(uid, position, movie, rate, predicted)`` from each user's current ratings.
 
@@ -108,24 +171,10 @@ def recommendations(current: DataFrame, n: int = 10) -> DataFrame:
     learned = numbered.join(held, ["uid", "movie"], "left_anti").select("uid", "movie_no", "rate")
     tastes, traits = (materialize(x, "taste") for x in taste(learned, uids, movies))
 
-    product = F.aggregate(F.zip_with("vector", "traits", lambda a, b: a * b), F.lit(0.0), lambda total, x: total + x)
     tested = held.join(tastes, "uid").join(traits.select("movie", F.col("vector").alias("traits")), "movie")
-    tested = tested.select("uid", F.lit(0).alias("position"), "movie", "rate", product.alias("predicted"))
-
-    user_blocks, movie_blocks = -(-tastes.count() // USERS) or 1, -(-traits.count() // MOVIES) or 1
-    user_block = F.pmod(F.xxhash64("uid"), F.lit(user_blocks)).cast("int").alias("users")
-    movie_block = F.pmod("movie_no", F.lit(movie_blocks)).cast("int").alias("movies")
-
-    def every(count: int, name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
-
-    no_vector = F.lit(None).cast("array<double>").alias("vector")
-    asked = tastes.select(user_block, every(movie_blocks, "movies"), "uid", F.lit(None).cast("int").alias("movie_no"), "vector")
-    asked = asked.union(numbered.select(user_block, movie_block, "uid", "movie_no", no_vector))
-    offered = traits.select(every(user_blocks, "users"), movie_block, "movie_no", "vector")
-    found = asked.groupBy("users", "movies").cogroup(offered.groupBy("users", "movies")).applyInArrow(best_unrated(n), FOUND)
-    place = F.row_number().over(Window.partitionBy("uid").orderBy(F.desc("predicted"), "movie_no"))
-    best = found.withColumn("position", place).where(F.col("position") <= n).join(movies, "movie_no")
+    tested = tested.select("uid", F.lit(0).alias("position"), "movie", "rate", product("vector", "traits").alias("predicted"))
+
+    best = best_movies(tastes, traits, numbered.select("uid", "movie_no"), n).join(movies, "movie_no")
     return tested.union(best.select("uid", "position", "movie", F.lit(None).cast("double"), "predicted"))
 
 

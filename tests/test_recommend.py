@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import uuid
 from collections import Counter
 
 import numpy as np
@@ -50,6 +51,33 @@ def test_search_equals_brute_force(spark, monkeypatch):
         assert [(r.movie, r.rate) for r in held] == ([(last[1], last[2])] if len(mine) > 1 else [])
 
 
+def test_search_is_exact_and_leaves_out_most_movies(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(recommend, "MOVIES", 100)
+    search = recommend.best_unrated
+
+    def counted(n):
+        def searched(users, movies):
+            asked = len(users) - users["vector"].null_count
+            (tmp_path / uuid.uuid4().hex).write_text(str(asked * len(movies)))
+            return search(n)(users, movies)
+
+        return searched
+
+    monkeypatch.setattr(recommend, "best_unrated", counted)
+    rng = np.random.default_rng(5)
+    tastes = np.c_[np.ones(300), rng.normal(0, 0.3, 300), rng.normal(0, 0.2, (300, 3))]
+    traits = np.c_[rng.normal(3, 0.3, 3000), np.ones(3000), rng.normal(0, 0.5, (3000, 3))]
+    rated = {(u, m) for u in range(300) for m in np.argsort(-traits @ tastes[u])[: 2000 if u == 0 else u % 7].tolist()}
+    frame = lambda name, rows: spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(rows)], f"{name} INT, vector ARRAY<DOUBLE>")
+    got = recommend.best_movies(frame("uid", tastes), frame("movie_no", traits), spark.createDataFrame(sorted(rated), "uid INT, movie_no INT"), 10)
+    found = {(r.uid, r.position): r.movie_no for r in got.collect()}
+    for u in range(300):
+        order = [m for m in np.argsort(-traits @ tastes[u]).tolist() if (u, m) not in rated]
+        assert [found.pop((u, k)) for k in range(1, 11)] == order[:10]
+    assert not found
+    assert sum(int(f.read_text()) for f in tmp_path.iterdir()) < 300 * 3000 / 2
+
+
 def test_taste_is_learned(spark):
     """Half of the users like the even movies, the others the odd ones; the mean says nothing."""
     rows = made(2, 80, 60, lambda u, m, rng: 5.0 if (u + m) % 2 else 1.0)
