@@ -15,7 +15,7 @@ from cinemetrics.operators import reports
 from cinemetrics.sinks.folded import FoldedTable
 from cinemetrics.sources import catalog
 from cinemetrics.sources.vocabulary import Vocabulary
-from cinemetrics.streaming.ratings import landed_line_stream, rejects_table
+from cinemetrics.streaming.ratings import landed_line_stream, rejects_table, text_of_rejects
 
 
 def reports_table(root: str) -> FoldedTable:
@@ -43,7 +43,7 @@ def start_catalog_stream(
     names = list(schema.CATALOG_REPORTS)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = catalog.decode_catalog(batch).persist()
+        decoded = text_of_rejects(catalog.decode_catalog(batch), catalog.STATUS_COMPLETE).persist()
         try:
             rejects_table(out_root).add(catalog.catalog_rejects(decoded), batch_id)
             rows = reports.contributions(catalog.complete_records(decoded), names, vocab)

@@ -50,6 +50,15 @@ def utc_hour(ts: str):
     return F.expr(f"timestamp_seconds(floor(unix_seconds({ts}) / 3600) * 3600)")
 
 
+def text_of_rejects(decoded: DataFrame, accepted: str) -> DataFrame:
+    """Decoded lines without the text and place of those with status ``accepted``, which nothing reads again.
+
+    Nearly all lines are accepted, so a batch that is kept for several tables takes far less memory.
+    """
+    rejected = F.col("status") != accepted
+    return decoded.withColumns({c: F.when(rejected, F.col(c)) for c in ("line_id", "src_file", "line_no", "line")})
+
+
 def landed_line_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Landed lines (Parquet files in ``landing_dir``) as a stream, oldest files first.
 
@@ -71,9 +80,9 @@ def start_rating_stream(
     """Keep all rating tables under ``out_root`` current with a stream of landed lines."""
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = ratings.decode_ratings(batch).persist()
+        decoded = text_of_rejects(ratings.decode_ratings(batch), ratings.STATUS_VALID).drop("movie", "timeStamp").persist()
         try:
-            records = ratings.rating_records(decoded)
+            records = decoded.where(F.col("status") == ratings.STATUS_VALID)
             valid = (F.col("status") == ratings.STATUS_VALID).cast("bigint")
             hours = decoded.select(utc_hour("loaded_at").alias("hour_start"), F.lit(1).cast("bigint").alias("lines"), valid.alias("valid"))
             rejects_table(out_root).add(ratings.rating_rejects(decoded), batch_id)

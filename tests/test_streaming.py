@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from landed import lines_df
 from pyspark.sql import functions as F
 
 from cinemetrics.operators import ratings as ops
@@ -85,3 +86,13 @@ def test_small_files_make_one_batch(spark, data_root, tmp_path):
     rating_stream.start_rating_stream(rating_stream.rating_line_stream(spark, landing), out, chk).awaitTermination()
     assert [(s.first, s.last) for s in rating_stream.users_table(out).live(spark)] == [(0, 0)]
     assert rating_stream.hourly_arrivals_view(spark, out).agg(F.sum("lines")).first()[0] == lines.count()
+
+
+def test_a_kept_batch_holds_the_text_of_rejects_only(spark):
+    lines = lines_df(spark, ['{"movie":"1","rate":4,"timeStamp":"5","uid":7}', "no object", ""])
+    kept = rating_stream.text_of_rejects(ratings.decode_ratings(lines), ratings.STATUS_VALID).orderBy("loaded_at").collect()
+    assert [(r.status, r.uid, r.line_id, r.line) for r in kept] == [
+        ("valid", 7, None, None),
+        ("undecodable", None, 2, "no object"),
+        ("blank", None, 3, ""),
+    ]
