@@ -88,7 +88,10 @@ def start_rating_stream(
             rejects_table(out_root).add(ratings.rating_rejects(decoded), batch_id)
             hours_table(out_root).add(hours, batch_id)
             users_table(out_root).add(records.select("uid", F.lit(1).cast("bigint").alias("cnt")), batch_id)
-            top_ratings_table(out_root, n).add(records.select("uid", "rate"), batch_id)
+            # Users repeat a few values, so only counts of them are sorted.
+            alike = records.groupBy("uid", "rate").agg(F.least(F.count(F.lit(1)), F.lit(n)).cast("int").alias("times"))
+            best = alike.select("uid", F.explode(F.array_repeat("rate", F.col("times"))).alias("rate"))
+            top_ratings_table(out_root, n).add(best, batch_id)
         finally:
             decoded.unpersist()
 

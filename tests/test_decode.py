@@ -152,3 +152,26 @@ def test_repeated_lines_match_brute_force(spark, data_root):
     expected = {t: (len(fs), len(set(fs))) for t, fs in copies.items() if len(fs) >= 2}
     got = {r.line: (r.copies, r.files) for r in catalog.repeated_lines(catalog.decode_catalog(lines)).collect()}
     assert got == expected
+
+
+def test_plain_rating_lines_are_not_parsed(spark):
+    """One pattern takes the fields of plain lines, with the same result as a parse; all others are parsed."""
+    plain = {
+        '{"movie":"12","rate":3.5,"timeStamp":"9","uid":7}': ("valid", "12", 3.5, "9", 7),
+        '{"uid":"7","timeStamp":9,"movie":"a,:}b","more":"x"}': ("valid", "a,:}b", 0.0, "9", 7),
+        '{"movie":"1","movie":"","timeStamp":"9","rate":"4","uid":0}': ("valid", "", 4.0, "9", 0),
+        '{"movie":"1","rate":4}': ("invalid", None, None, None, None),
+    }
+    parsed = {
+        '{"movie":"1\\n","rate":1e1,"timeStamp":0.50,"uid":7.0}': ("valid", "1\n", 10.0, "0.50", 7),
+        '{"movie":"1","rate":"x","timeStamp":"9"}': ("invalid", None, None, None, None),
+        '{"movie":"1","timeStamp":"9",}': ("undecodable", None, None, None, None),
+        '{"movie":"1","timeStamp":"9","uid":01}': ("undecodable", None, None, None, None),
+        "\x01a\x01b\x01c\x01d\x01e": ("undecodable", None, None, None, None),
+        "": ("blank", None, None, None, None),
+    }
+    lines = lines_df(spark, [*plain, *parsed])
+    found = ratings.decode_ratings(lines).orderBy("line_id").collect()
+    assert [(r.status, r.movie, r.rate, r.timeStamp, r.uid) for r in found] == [*plain.values(), *parsed.values()]
+    taken = lines.withColumn("_p", ratings.plain_values()).where("_p is not null").orderBy("line_id").collect()
+    assert [r.line for r in taken] == [*plain]
