@@ -4,13 +4,15 @@ The documents are the rows and the n-grams the columns of a sparse 0/1 matrix; t
 matrix with its transpose counts the n-grams that two documents share.  Only few of its entries can
 reach the similarity, and size bounds find them:
 
-1. Column blocks count for every row how many of its columns any other row has.  A row with fewer
-   than the least part of its size is done: no partner can reach the bound.  Blocks get each column
-   once from every slice of rows, so a common n-gram costs no more than a rare one.
+1. Column blocks hold half of all columns and count for every row how many of these any other row has.
+   A row that misses more than the bound allows is done, whatever its other columns are; the other half is
+   counted for the rows that are left.  Blocks get each column once from every slice of rows, so a common
+   n-gram costs no more than a rare one.
 2. Of the rows that are left, one for each different set, a partner must share one of the rarest
    columns that exceed the misses which the bound allows.
 3. Overlaps are counted for these candidates.  Each row first meets a few partners that stand for many
-   of its columns; rows already linked to the same group need no further count.
+   of its columns; rows already linked to the same group need no further count.  Nor do pairs whose
+   marks, a few bits of each set, differ in more places than sets that link.
 """
 
 from __future__ import annotations
@@ -30,13 +32,16 @@ WIDTH = 5
 #: Least similarity, in hundredths of the union.
 LEAST = 80
 #: Bytes of text whose columns make one block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 #: Rounds in which rows meet a few partners before the rest are counted.
 ROUNDS = 2
 #: Partners that a row meets in one round at most.
 PARTNERS = 3
 
-SIZES = "size long, low long, high long"
+#: 64-bit numbers that hold the marks of a set.
+MARKS = 16
+
+SIZES = "size long, low long, high long, half long"
 
 
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -48,15 +53,21 @@ def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return rows[new], hashes[new]
 
 
+def in_half(hashes: np.ndarray, half: int) -> np.ndarray:
+    """Which columns belong to half 0 or 1 of all columns."""
+    return hashes % np.uint64(2) == half
+
+
 def set_identity(column: pa.Array) -> pa.Array:
-    """Size of each text's set and a 128-bit sum over it: equal sets have equal sums."""
-    out = [np.zeros((3, 0), np.int64)]
+    """Size of each text's set, a 128-bit sum over it, and its size in half 0: equal sets have equal sums."""
+    out = [np.zeros((4, 0), np.int64)]
     for part in words.slices(pa.record_batch({"text": column}), "text"):
         rows, hashes = shingle_sets(part.column("text"))
         bounds = np.searchsorted(rows, np.arange(len(part) + 1))
         sums = [np.r_[np.uint64(0), np.cumsum(x, dtype=np.uint64)] for x in (hashes, words.mix(hashes + np.uint64(1)))]
-        out.append(np.stack([np.diff(bounds), *((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums)]))
-    return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["size", "low", "high"])
+        half = np.bincount(rows[in_half(hashes, 0)], minlength=len(part))
+        out.append(np.stack([np.diff(bounds), *((x[bounds[1:]] - x[bounds[:-1]]).view(np.int64) for x in sums), half]))
+    return pa.StructArray.from_arrays([pa.array(x) for x in np.concatenate(out, axis=1)], ["size", "low", "high", "half"])
 
 
 def shingle_array(column: pa.Array) -> pa.Array:
@@ -69,8 +80,21 @@ def shingle_array(column: pa.Array) -> pa.Array:
     return pa.concat_arrays(arrays) if arrays else pa.array([], pa.list_(pa.int64()))
 
 
-def shared_columns(docs: DataFrame) -> DataFrame:
-    """``doc_id, shared``: for each document, how many of its n-grams another document has too.
+def set_marks(shingles: pa.Array) -> pa.Array:
+    """Bits that tell whether an odd number of a set's columns fall on them.
+
+    A column that only one of two sets has changes one bit, so marks differ in no more places than the sets.
+    """
+    bits, count = 64 * MARKS, len(shingles)
+    rows = np.repeat(np.arange(count), shingles.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
+    places = words.mix(shingles.flatten().to_numpy(zero_copy_only=False).view(np.uint64)) % np.uint64(bits)
+    odd = np.bincount(rows * bits + places.astype(np.int64), minlength=count * bits) % 2
+    marks = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * MARKS, pa.int32()), pa.array(marks))
+
+
+def shared_columns(docs: DataFrame, half: int) -> DataFrame:
+    """``doc_id, shared``: for each document, how many of its n-grams in one half another document has too.
 
     Columns are told apart by 32 bits within a block, so a count can be a little high, never low.
     Of the columns that a slice gives to a block, the first ``common`` occur in several of its rows.
@@ -85,11 +109,13 @@ def shared_columns(docs: DataFrame) -> DataFrame:
             for part in words.slices(batch, "text"):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
                 rows, hashes = shingle_sets(part.column("text"))
+                kept = in_half(hashes, half)
+                rows, hashes = rows[kept], hashes[kept]
                 columns, first, back, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 common = counts[back] > 1  # in this slice already
                 known = np.bincount(rows[common], minlength=len(ids))
                 single = np.where(counts > 1, -1, rows[first]) if len(rows) else first
-                block = (columns % np.uint64(blocks)).astype(np.int64)
+                block = (columns // np.uint64(2) % np.uint64(blocks)).astype(np.int64)
                 order = np.lexsort((single, block))
                 single, block, prints = single[order], block[order], (columns >> np.uint64(32)).astype(np.uint32)[order]
                 out = []
@@ -144,6 +170,12 @@ def can_link(size: str, left: str, other_size: str, other_left: str) -> Column:
     return (100 + LEAST) * most >= LEAST * (F.col(size) + F.col(other_size))
 
 
+def near_marks(size: str, marks: str, other_size: str, other_marks: str) -> Column:
+    """Whether marks are near enough for two sets to reach the similarity; true for all that do."""
+    apart = F.expr(" + ".join(f"bit_count({marks}[{i}] ^ {other_marks}[{i}])" for i in range(MARKS)))
+    return (100 + LEAST) * apart <= (100 - LEAST) * (F.col(size) + F.col(other_size))
+
+
 def linked(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` whose sets reach the similarity."""
     one = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x"))
@@ -191,11 +223,15 @@ def grouped(sets: DataFrame) -> DataFrame:
             often = apart.groupBy(F.col("doc_id").alias("a"), "turn", "head.b").count()
             pairs = often.groupBy("a", "turn").agg(F.max_by("b", "count").alias("b")).select("a", "b").distinct()
         else:
-            other = named.selectExpr("column", "doc_id AS b", "size AS other_size", "left AS other_left", "component_id AS c")
             mixed = named.groupBy("column").agg(F.min("component_id").alias("x"), F.max("component_id").alias("y")).where("x <> y")
-            open_ = named.join(mixed.select("column"), "column")
+            marks = sets.select("doc_id", F.arrow_udf(set_marks, "array<bigint>")("shingles").alias("marks"))
+            open_ = named.join(mixed.select("column"), "column").join(marks.hint("merge"), "doc_id")
+            other = open_.selectExpr(
+                "column", "doc_id AS b", "size AS other_size", "left AS other_left", "component_id AS c", "marks AS other_marks"
+            )
             pairs = open_.join(other, "column").where(
                 (F.col("doc_id") < F.col("b")) & (F.col("component_id") != F.col("c")) & can_link("size", "left", "other_size", "other_left")
+                & near_marks("size", "marks", "other_size", "other_marks")
             ).select(F.col("doc_id").alias("a"), "b").distinct()
         links = cut(links.union(linked(pairs, sets)))
         # Until the last partners are counted, one pass is enough to tell most linked rows.
@@ -212,10 +248,14 @@ def near_copies(docs: DataFrame) -> DataFrame:
     """
     known = cut(docs.select("doc_id", F.arrow_udf(set_identity, SIZES)("text").alias("s")).select("doc_id", "s.*"))
     filled = known.where("size > 0")
-    classes = cut(filled.groupBy("size", "low", "high").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("copies")))
-    shared = shared_columns(docs).where("shared > 0")
-    possible = classes.join(shared.withColumnRenamed("doc_id", "first"), "first").where(100 * F.col("shared") >= LEAST * F.col("size"))
-    texts = docs.select("doc_id", "text").join(possible.select(F.col("first").alias("doc_id")), "doc_id")
+    classes = cut(filled.groupBy("size", "low", "high").agg(F.min("doc_id").alias("first"), F.first("half").alias("half")))
+    texts, left = docs.select("doc_id", "text"), classes.withColumn("missed", F.lit(0))
+    for half, size in enumerate((F.col("half"), F.col("size") - F.col("half"))):
+        shared = shared_columns(texts, half).withColumnRenamed("doc_id", "first")
+        missed = F.col("missed") + size - F.coalesce("shared", F.lit(0))
+        left = left.join(shared, "first", "left").withColumn("missed", missed).drop("shared")
+        left = cut(left.where(100 * F.col("missed") <= (100 - LEAST) * F.col("size")))
+        texts = cut(texts.join(left.select(F.col("first").alias("doc_id")), "doc_id"))  # so that few texts move again
     sets = cut(texts.select("doc_id", F.arrow_udf(shingle_array, "array<bigint>")("text").alias("shingles")))
     groups = grouped(sets)
     named = classes.join(groups.withColumnRenamed("id", "first"), "first", "left").select(

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cinemetrics.llm import caps, shingles
 
@@ -44,6 +45,24 @@ def test_texts(spark, shift):
     assert shingles.near_copies(docs.limit(0)).count() == 0
 
 
+def test_marks_rule_out_most_pairs_below_the_bound_and_no_link(spark):
+    """Copies of one text with several changes each: few of the pairs that don't link are counted."""
+    rng = np.random.default_rng(4)
+    base = rng.integers(-(2**62), 2**62, 150)
+    sets = []
+    for changes in rng.integers(0, 45, 120):
+        own = base.copy()
+        own[rng.choice(150, changes, replace=False)] = rng.integers(-(2**62), 2**62, changes)
+        sets.append((len(sets), own.tolist(), len(own)))
+    rows = spark.createDataFrame(sets, "doc_id long, shingles array<long>, size long")
+    one = rows.select("doc_id", "size", F.arrow_udf(shingles.set_marks, "array<bigint>")("shingles").alias("marks"))
+    pairs = one.join(one.selectExpr("doc_id AS b", "size AS other_size", "marks AS other_marks"), F.col("doc_id") < F.col("b"))
+    near = {(r.doc_id, r.b) for r in pairs.where(shingles.near_marks("size", "marks", "other_size", "other_marks")).collect()}
+    shared = {(a[0], b[0]): len({*a[1]} & {*b[1]}) for a, b in itertools.combinations(sets, 2)}
+    links = {pair for pair, n in shared.items() if 100 * n >= 80 * (300 - n)}
+    assert links and links <= near and len(near - links) < 0.2 * len(shared.keys() - links)
+
+
 @pytest.mark.parametrize("block", [2048, 7])
 def test_vectors(spark, monkeypatch, block):
     monkeypatch.setattr(caps, "BLOCK", block)
