@@ -18,6 +18,7 @@ reach the similarity, and size bounds find them:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,8 @@ WIDTH = 5
 LEAST = 80
 #: Bytes of text whose columns make one block.
 BLOCK_BYTES = 16 << 20
+#: Bytes of text whose n-grams are hashed at once.
+HASHED_BYTES = 1 << 20
 #: Rounds in which rows meet a few partners before the rest are counted.
 ROUNDS = 2
 #: Partners that a row meets in one round at most.
@@ -58,10 +61,21 @@ def in_half(hashes: np.ndarray, half: int) -> np.ndarray:
     return hashes % np.uint64(2) == half
 
 
+def half_sets(column: pa.Array, half: int) -> tuple[np.ndarray, np.ndarray]:
+    """Row and hash of the n-grams of each text that belong to one half."""
+    found, start = [(np.empty(0, np.int64), np.empty(0, np.uint64))], 0
+    for part in words.slices(pa.record_batch({"text": column}), "text", HASHED_BYTES):
+        rows, hashes = shingle_sets(part.column("text"))
+        kept = in_half(hashes, half)
+        found.append((rows[kept] + start, hashes[kept]))
+        start += len(part)
+    return tuple(np.concatenate(x) for x in zip(*found, strict=True))
+
+
 def set_identity(column: pa.Array) -> pa.Array:
     """Size of each text's set, a 128-bit sum over it, and its size in half 0: equal sets have equal sums."""
     out = [np.zeros((4, 0), np.int64)]
-    for part in words.slices(pa.record_batch({"text": column}), "text"):
+    for part in words.slices(pa.record_batch({"text": column}), "text", HASHED_BYTES):
         rows, hashes = shingle_sets(part.column("text"))
         bounds = np.searchsorted(rows, np.arange(len(part) + 1))
         sums = [np.r_[np.uint64(0), np.cumsum(x, dtype=np.uint64)] for x in (hashes, words.mix(hashes + np.uint64(1)))]
@@ -73,7 +87,7 @@ def set_identity(column: pa.Array) -> pa.Array:
 def shingle_array(column: pa.Array) -> pa.Array:
     """The set itself."""
     arrays = []
-    for part in words.slices(pa.record_batch({"text": column}), "text"):
+    for part in words.slices(pa.record_batch({"text": column}), "text", HASHED_BYTES):
         rows, hashes = shingle_sets(part.column("text"))
         bounds = np.searchsorted(rows, np.arange(len(part) + 1)).astype(np.int32)
         arrays.append(pa.ListArray.from_arrays(pa.array(bounds), pa.array(hashes.view(np.int64))))
@@ -93,11 +107,38 @@ def set_marks(shingles: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(count + 1) * MARKS, pa.int32()), pa.array(marks))
 
 
+def added(ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every different id, in order, and the sum of its counts."""
+    order = np.argsort(ids, kind="stable")
+    ids, counts = ids[order], counts[order]
+    first = np.flatnonzero(np.r_[True, ids[1:] != ids[:-1]]) if len(ids) else np.empty(0, np.int64)
+    return ids[first], np.add.reduceat(counts, first) if len(ids) else counts
+
+
+def packed(ids: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
+    """Counts of documents as ``part, docs, counts``, one row for each part that a document's id can fall on."""
+    part = (words.mix(ids.view(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    ids, counts = ids[order].astype(np.int64), counts[order].astype(np.uint32)
+    numbers, starts = np.unique(part[order], return_index=True)
+    runs = [slice(a, b) for a, b in pairwise([*starts.tolist(), len(ids)])]
+    docs, sums = ([x[run].tobytes() for run in runs] for x in (ids, counts))
+    return pa.table({"part": numbers, "docs": pa.array(docs, pa.binary()), "counts": pa.array(sums, pa.binary())})
+
+
+def unpacked(rows: pa.Table) -> pa.Table:
+    """``doc_id, shared``: the sum for each document of one part."""
+    docs, counts = (b"".join(rows.column(c).to_pylist()) for c in ("docs", "counts"))
+    ids, shared = added(np.frombuffer(docs, np.int64), np.frombuffer(counts, np.uint32).astype(np.int64))
+    return pa.table({"doc_id": ids, "shared": shared})
+
+
 def shared_columns(docs: DataFrame, half: int) -> DataFrame:
     """``doc_id, shared``: for each document, how many of its n-grams in one half another document has too.
 
     Columns are told apart by 32 bits within a block, so a count can be a little high, never low.
     Of the columns that a slice gives to a block, the first ``common`` occur in several of its rows.
+    A block answers with one row for each group of documents, in which their counts are added up.
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + total // BLOCK_BYTES
@@ -108,9 +149,7 @@ def shared_columns(docs: DataFrame, half: int) -> DataFrame:
         for batch in batches:
             for part in words.slices(batch, "text"):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
-                rows, hashes = shingle_sets(part.column("text"))
-                kept = in_half(hashes, half)
-                rows, hashes = rows[kept], hashes[kept]
+                rows, hashes = half_sets(part.column("text"), half)
                 columns, first, back, counts = np.unique(hashes, return_index=True, return_inverse=True, return_counts=True)
                 common = counts[back] > 1  # in this slice already
                 known = np.bincount(rows[common], minlength=len(ids))
@@ -153,11 +192,11 @@ def shared_columns(docs: DataFrame, half: int) -> DataFrame:
             ids, count = np.unique(owner, return_counts=True)
             found.append(ids)
             sums.append(count)
-        return pa.table({"doc_id": np.concatenate(found).astype(np.int64), "shared": np.concatenate(sums).astype(np.int64)})
+        return packed(*added(np.concatenate(found), np.concatenate(sums)), blocks)
 
     columns = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(dealt, layout)
-    counts = columns.groupBy("block").applyInArrow(counted, "doc_id long, shared long")
-    return counts.groupBy("doc_id").agg(F.sum("shared").alias("shared"))
+    counts = columns.groupBy("block").applyInArrow(counted, "part long, docs binary, counts binary")
+    return counts.groupBy("part").applyInArrow(unpacked, "doc_id long, shared long")
 
 
 def can_link(size: str, left: str, other_size: str, other_left: str) -> Column:

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,24 @@ def test_texts(spark, shift):
     assert shingles.near_copies(docs.limit(0)).count() == 0
 
 
+def test_blocks_answer_with_one_row_for_many_documents(spark, monkeypatch):
+    """Counts of n-grams that other rows have too, over many blocks, equal brute force."""
+    monkeypatch.setattr(shingles, "BLOCK_BYTES", 2000)
+    rng = random.Random(2)
+    rows = [(k - 100, " ".join(f"w{rng.choice('ab')}{i}" for i in range(40))) for k in range(200)]
+    sets = {k: shingles.half_sets(pa.array([text]), 0)[1].tolist() for k, text in rows}
+    often = Counter(itertools.chain(*sets.values()))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    got = {r.doc_id: r.shared for r in shingles.shared_columns(docs, 0).collect()}
+    assert got == {k: n for k, own in sets.items() if (n := sum(often[c] > 1 for c in own))}
+    ids = np.arange(-5000, 5000)
+    answer = shingles.packed(ids, ids % 7, 4)
+    assert answer.num_rows == 4
+    assert sorted(zip(*shingles.unpacked(pa.concat_tables([answer, answer])).to_pydict().values(), strict=True)) == [
+        (i, 2 * (i % 7)) for i in ids.tolist()
+    ]
+
+
 def test_marks_rule_out_most_pairs_below_the_bound_and_no_link(spark):
     """Copies of one text with several changes each: few of the pairs that don't link are counted."""
     rng = np.random.default_rng(4)
