@@ -21,6 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from cinemetrics.llm.tables import read_documents
 from cinemetrics.llm.words import slices
@@ -31,6 +32,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 MEMO_UNITS = 200_000
 #: Units that are encoded together, and the most characters of one that is remembered.
 TOGETHER, LONGEST = 20_000, 64
+#: Bytes of text, or of ids, that are taken up together.
+PART_BYTES = 1 << 20
 #: Stands before a unit; no piece holds it, and as a character of a text it becomes a byte.
 MARK = "\x00"
 #: Pair tests that each worker keeps, as a power of 2.
@@ -286,8 +289,8 @@ def decode_ids(vocabulary: Vocabulary, encoded: list[bytes | None]) -> list[str]
 
 
 def _parts_of(column: pa.Array) -> Iterator[list]:
-    """A column in parts of about 4 MB, so that long texts need no more memory than short ones."""
-    for part in slices(pa.record_batch({"value": column}), "value"):
+    """A column in parts of bounded size: a text's units take about twenty times its own memory."""
+    for part in slices(pa.record_batch({"value": column}), "value", PART_BYTES):
         yield part.column("value").to_pylist()
 
 
@@ -318,7 +321,15 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 def encoded_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """Documents with their ids: ``doc_id, n_tokens, ids``."""
     vocabulary = read_vocabulary(model_path or default_model())
-    return docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids")).select(
+
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text", PART_BYTES):  # each part leaves the worker before the next one
+                ids = pa.array(encode_texts(vocabulary, part.column("text").to_pylist()), pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
+
+    schema = StructType([docs.schema["doc_id"], StructField("ids", BinaryType())])
+    return docs.select("doc_id", "text").mapInArrow(encoded, schema).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"
     )
 

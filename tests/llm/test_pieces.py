@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 
@@ -32,3 +33,10 @@ def test_columns(spark):
     rows = {(r.doc_id, r.n_tokens) for r in pieces.encoded_documents(docs).collect()}
     assert (1, 2) in rows and len(rows) == 2
     assert pieces.encoded_documents(docs.limit(0)).count() == 0
+
+
+def test_a_large_batch_is_taken_in_small_parts():
+    texts = ["word " * 200] * 5000
+    parts = list(pieces._parts_of(pa.array(texts)))
+    assert [text for part in parts for text in part] == texts
+    assert max(sum(map(len, part)) for part in parts) <= 1 << 20
